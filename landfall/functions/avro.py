@@ -1,0 +1,701 @@
+"""Avro schemas and the binary datum codec used inside Spark tasks.
+
+Payloads are single Avro binary datums. Decoding follows Avro schema resolution:
+the datum is read with the schema it was written with (the writer) and shaped
+into the schema the table expects (the reader). Fields are matched by name,
+reader fields the writer lacks take their defaults, writer fields the reader
+lacks are skipped, and numeric promotions apply.
+
+Everything here is plain Python over ``bytes``. It is compiled once per
+(writer, reader) pair and per Python worker, and it is only ever called from an
+Arrow-batched UDF (see ``landfall.operators.decode``), so Spark partitions and
+schedules the work.
+"""
+
+from __future__ import annotations
+
+import json
+import struct
+from decimal import Decimal
+from typing import Any, Callable
+
+from pyspark.sql import types as T
+
+PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
+NAMED = ("record", "enum", "fixed")
+
+# Numeric and text promotions allowed by the Avro specification, writer -> readers.
+PROMOTIONS = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "bytes": ("string",),
+}
+
+_NO_DEFAULT = object()
+_MASK64 = (1 << 64) - 1
+_MASK32 = (1 << 32) - 1
+
+
+class AvroDecodeError(ValueError):
+    """The bytes are not a datum of the writer schema, or cannot be resolved."""
+
+
+# ---------------------------------------------------------------- schemas
+
+
+class Schema:
+    """A parsed Avro schema node."""
+
+    __slots__ = ("type", "name", "fields", "symbols", "items", "values",
+                 "branches", "size", "logical", "precision", "scale", "default_symbol")
+
+    def __init__(self, type_: str):
+        self.type = type_
+        self.name = None
+        self.fields: list[Field] = []
+        self.symbols: list[str] = []
+        self.items = None
+        self.values = None
+        self.branches: list[Schema] = []
+        self.size = 0
+        self.logical = None
+        self.precision = 0
+        self.scale = 0
+        self.default_symbol = None
+
+    @property
+    def nullable_member(self) -> "Schema | None":
+        """For a two-branch union with one ``null`` branch, the other branch."""
+        if self.type != "union":
+            return None
+        non_null = [b for b in self.branches if b.type != "null"]
+        if len(non_null) == 1 and len(self.branches) == 2:
+            return non_null[0]
+        return None
+
+
+class Field:
+    __slots__ = ("name", "schema", "default", "aliases")
+
+    def __init__(self, name: str, schema: Schema, default: Any, aliases: list[str]):
+        self.name = name
+        self.schema = schema
+        self.default = default
+        self.aliases = aliases
+
+    @property
+    def has_default(self) -> bool:
+        return self.default is not _NO_DEFAULT
+
+
+def parse_schema(schema: str | dict | list) -> Schema:
+    """Parse Avro schema JSON text (or its decoded JSON value)."""
+    if isinstance(schema, str):
+        text = schema.strip()
+        if text.startswith(("{", "[", '"')):
+            schema = json.loads(text)
+    return _parse(schema, {}, None)
+
+
+def _full_name(name: str, namespace: str | None) -> str:
+    if "." in name or not namespace:
+        return name
+    return f"{namespace}.{name}"
+
+
+def _parse(node: Any, names: dict[str, Schema], namespace: str | None) -> Schema:
+    if isinstance(node, str):
+        if node in PRIMITIVES:
+            return Schema(node)
+        ref = names.get(_full_name(node, namespace)) or names.get(node)
+        if ref is None:
+            raise ValueError(f"unknown Avro type {node!r}")
+        return ref
+    if isinstance(node, list):
+        s = Schema("union")
+        s.branches = [_parse(b, names, namespace) for b in node]
+        return s
+    if not isinstance(node, dict):
+        raise ValueError(f"bad Avro schema node {node!r}")
+    t = node.get("type")
+    if isinstance(t, (dict, list)) and len(node) == 1:
+        return _parse(t, names, namespace)
+    if isinstance(t, (dict, list)):
+        return _parse(t, names, namespace)
+    if t in NAMED:
+        s = Schema(t)
+        ns = node.get("namespace", namespace)
+        s.name = _full_name(node["name"], ns)
+        ns = s.name.rsplit(".", 1)[0] if "." in s.name else ns
+        names[s.name] = s
+        if t == "record":
+            for f in node.get("fields", []):
+                s.fields.append(Field(f["name"], _parse(f["type"], names, ns),
+                                      f.get("default", _NO_DEFAULT), f.get("aliases", [])))
+        elif t == "enum":
+            s.symbols = list(node["symbols"])
+            s.default_symbol = node.get("default")
+        else:
+            s.size = int(node["size"])
+    elif t == "array":
+        s = Schema("array")
+        s.items = _parse(node["items"], names, namespace)
+    elif t == "map":
+        s = Schema("map")
+        s.values = _parse(node["values"], names, namespace)
+    elif t in PRIMITIVES:
+        s = Schema(t)
+    else:
+        return _parse(t, names, namespace)
+    logical = node.get("logicalType")
+    if logical:
+        s.logical = logical
+        s.precision = int(node.get("precision", 0))
+        s.scale = int(node.get("scale", 0))
+    return s
+
+
+def top_level_fields(schema: str | dict) -> list[str]:
+    """Names of a record schema's top-level fields, in schema order."""
+    return [f.name for f in parse_schema(schema).fields]
+
+
+# ---------------------------------------------------------------- Spark types
+
+
+def spark_type(s: Schema) -> T.DataType:
+    """The Spark type a decoded value of ``s`` has. All fields are nullable."""
+    t = s.type
+    if t == "null":
+        return T.NullType()
+    if t == "boolean":
+        return T.BooleanType()
+    if t == "int":
+        if s.logical == "date":
+            return T.DateType()
+        return T.IntegerType()
+    if t == "long":
+        if s.logical in ("timestamp-millis", "timestamp-micros"):
+            return T.TimestampType()
+        if s.logical in ("local-timestamp-millis", "local-timestamp-micros"):
+            return T.TimestampNTZType()
+        return T.LongType()
+    if t == "float":
+        return T.FloatType()
+    if t == "double":
+        return T.DoubleType()
+    if t in ("bytes", "fixed"):
+        if s.logical == "decimal":
+            return T.DecimalType(s.precision, s.scale)
+        return T.BinaryType()
+    if t in ("string", "enum"):
+        return T.StringType()
+    if t == "record":
+        return T.StructType([T.StructField(f.name, spark_type(f.schema), True) for f in s.fields])
+    if t == "array":
+        return T.ArrayType(spark_type(s.items), True)
+    if t == "map":
+        return T.MapType(T.StringType(), spark_type(s.values), True)
+    if t == "union":
+        member = s.nullable_member
+        if member is not None:
+            return spark_type(member)
+        non_null = [b for b in s.branches if b.type != "null"]
+        kinds = sorted(b.type for b in non_null)
+        if kinds == ["int", "long"]:
+            return T.LongType()
+        if kinds == ["double", "float"]:
+            return T.DoubleType()
+        if len(non_null) == 1:
+            return spark_type(non_null[0])
+        return T.StructType([T.StructField(f"member{i}", spark_type(b), True)
+                             for i, b in enumerate(non_null)])
+    raise ValueError(f"no Spark type for Avro {t}")
+
+
+def struct_type(schema: str | dict) -> T.StructType:
+    """Spark struct type of a record schema given as JSON."""
+    st = spark_type(parse_schema(schema))
+    if not isinstance(st, T.StructType):
+        raise ValueError("payload schema must be a record")
+    return st
+
+
+# ---------------------------------------------------------------- primitive reads
+
+
+def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
+    b = buf[pos]
+    pos += 1
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos
+    n = b & 0x7F
+    shift = 7
+    while True:
+        if shift > 63:
+            raise AvroDecodeError("invalid long encoding")
+        b = buf[pos]
+        pos += 1
+        n |= (b & 0x7F) << shift
+        if b < 0x80:
+            break
+        shift += 7
+    n &= _MASK64
+    v = (n >> 1) ^ -(n & 1)
+    return v, pos
+
+
+def _read_int(buf: bytes, pos: int) -> tuple[int, int]:
+    b = buf[pos]
+    pos += 1
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos
+    n = b & 0x7F
+    shift = 7
+    while True:
+        if shift > 28:
+            raise AvroDecodeError("invalid int encoding")
+        b = buf[pos]
+        pos += 1
+        n |= (b & 0x7F) << shift
+        if b < 0x80:
+            break
+        shift += 7
+    n &= _MASK32
+    return (n >> 1) ^ -(n & 1), pos
+
+
+def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
+    n, pos = _read_long(buf, pos)
+    if n < 0:
+        raise AvroDecodeError("negative length")
+    end = pos + n
+    if end > len(buf):
+        raise AvroDecodeError("length past end of datum")
+    return buf[pos:end], end
+
+
+def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
+    raw, pos = _read_bytes(buf, pos)
+    return raw.decode("utf-8", "replace"), pos
+
+
+def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
+    return buf[pos] == 1, pos + 1
+
+
+_DOUBLE = "<d"
+_FLOAT = "<f"
+
+
+def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
+    if pos + 8 > len(buf):
+        raise AvroDecodeError("double past end of datum")
+    return struct.unpack_from(_DOUBLE, buf, pos)[0], pos + 8
+
+
+def _read_float(buf: bytes, pos: int) -> tuple[float, int]:
+    if pos + 4 > len(buf):
+        raise AvroDecodeError("float past end of datum")
+    return struct.unpack_from(_FLOAT, buf, pos)[0], pos + 4
+
+
+def _read_null(buf: bytes, pos: int) -> tuple[None, int]:
+    return None, pos
+
+
+_PRIMITIVE_READERS = {
+    "null": _read_null,
+    "boolean": _read_boolean,
+    "int": _read_int,
+    "long": _read_long,
+    "float": _read_float,
+    "double": _read_double,
+    "bytes": _read_bytes,
+    "string": _read_string,
+}
+
+Reader = Callable[[bytes, int], tuple[Any, int]]
+
+
+# ---------------------------------------------------------------- resolution
+
+
+def _error_reader(message: str) -> Reader:
+    def read(buf: bytes, pos: int):
+        raise AvroDecodeError(message)
+    return read
+
+
+def _min_size(s: Schema) -> int:
+    """Smallest number of bytes a datum of ``s`` can take."""
+    if s.type == "null":
+        return 0
+    if s.type in ("float",):
+        return 4
+    if s.type == "double":
+        return 8
+    if s.type == "fixed":
+        return s.size
+    if s.type == "record":
+        return sum(_min_size(f.schema) for f in s.fields)
+    return 1
+
+
+def _logical(s: Schema, read: Reader) -> Reader:
+    """Wrap a reader so its value has the representation of ``s``'s logical type."""
+    lt = s.logical
+    if lt == "decimal" and s.type in ("bytes", "fixed"):
+        scale = s.scale
+
+        def read_decimal(buf, pos):
+            raw, pos = read(buf, pos)
+            return Decimal(int.from_bytes(raw, "big", signed=True)).scaleb(-scale), pos
+        return read_decimal
+    if lt in ("timestamp-millis", "local-timestamp-millis") and s.type == "long":
+        def read_millis(buf, pos):
+            v, pos = read(buf, pos)
+            return v * 1000, pos
+        return read_millis
+    return read
+
+
+def _block_reader(item: Reader, min_item: int, pair: bool) -> Reader:
+    def read(buf: bytes, pos: int):
+        out = []
+        append = out.append
+        while True:
+            count, pos = _read_long(buf, pos)
+            if count == 0:
+                return out, pos
+            if count < 0:
+                count = -count
+                _, pos = _read_long(buf, pos)
+            if min_item and count * min_item > len(buf) - pos:
+                raise AvroDecodeError("block count past end of datum")
+            if not min_item and count > 1 << 24:
+                raise AvroDecodeError("block count too large")
+            for _ in range(count):
+                if pair:
+                    k, pos = _read_string(buf, pos)
+                    v, pos = item(buf, pos)
+                    append((k, v))
+                else:
+                    v, pos = item(buf, pos)
+                    append(v)
+    return read
+
+
+def _same_named(w: Schema, r: Schema) -> bool:
+    return w.type == r.type and (w.type not in NAMED or w.name == r.name
+                                 or w.name.rsplit(".", 1)[-1] == r.name.rsplit(".", 1)[-1])
+
+
+def _branch_for(w: Schema, r: Schema) -> int | None:
+    """Index of the reader union branch a non-union writer ``w`` resolves to."""
+    for i, b in enumerate(r.branches):
+        if b.type == w.type and (w.type not in NAMED or w.name == b.name):
+            return i
+    for i, b in enumerate(r.branches):
+        if _same_named(w, b):
+            return i
+    for i, b in enumerate(r.branches):
+        if b.type in PROMOTIONS.get(w.type, ()):
+            return i
+    return None
+
+
+def _union_value(r: Schema, index: int) -> Callable[[Any], Any]:
+    """How a value of reader union branch ``index`` is represented in Spark."""
+    if r.nullable_member is not None:
+        return lambda v: v
+    non_null = [i for i, b in enumerate(r.branches) if b.type != "null"]
+    kinds = sorted(r.branches[i].type for i in non_null)
+    if kinds in (["int", "long"], ["double", "float"]):
+        if r.branches[index].type in ("float", "double"):
+            return lambda v: None if v is None else float(v)
+        return lambda v: v
+    if len(non_null) == 1:
+        return lambda v: v
+    if r.branches[index].type == "null":
+        return lambda v: None
+    slot = f"member{non_null.index(index)}"
+    return lambda v: {slot: v}
+
+
+def resolve(w: Schema, r: Schema) -> Reader:
+    """Compile a reader for datums written with ``w``, shaped as ``r``."""
+    if w.type == "union":
+        branch_readers = [resolve(b, r) for b in w.branches]
+        n = len(branch_readers)
+
+        def read_writer_union(buf, pos):
+            i, pos = _read_int(buf, pos)
+            if i < 0 or i >= n:
+                raise AvroDecodeError("union branch out of range")
+            return branch_readers[i](buf, pos)
+        return read_writer_union
+
+    if r.type == "union":
+        i = _branch_for(w, r)
+        if i is None:
+            return _error_reader(f"writer {w.type} matches no branch of the reader union")
+        inner = resolve(w, r.branches[i])
+        shape = _union_value(r, i)
+
+        def read_into_union(buf, pos):
+            v, pos = inner(buf, pos)
+            return shape(v), pos
+        return read_into_union
+
+    if w.type == r.type:
+        t = w.type
+        if t in _PRIMITIVE_READERS:
+            return _logical(r, _PRIMITIVE_READERS[t])
+        if t == "fixed":
+            if w.size != r.size:
+                return _error_reader("fixed sizes differ")
+            size = w.size
+
+            def read_fixed(buf, pos):
+                end = pos + size
+                if end > len(buf):
+                    raise AvroDecodeError("fixed past end of datum")
+                return buf[pos:end], end
+            return _logical(r, read_fixed)
+        if t == "enum":
+            return _enum_reader(w, r)
+        if t == "array":
+            return _block_reader(resolve(w.items, r.items), _min_size(w.items), False)
+        if t == "map":
+            return _block_reader(resolve(w.values, r.values), _min_size(w.values), True)
+        if t == "record":
+            return _record_reader(w, r)
+
+    if r.type in PROMOTIONS.get(w.type, ()):
+        base = _PRIMITIVE_READERS[w.type]
+        if r.type in ("float", "double"):
+            def read_promoted_float(buf, pos):
+                v, pos = base(buf, pos)
+                return float(v), pos
+            return read_promoted_float
+        if r.type == "bytes":
+            return _read_bytes
+        if r.type == "string":
+            return _read_string
+        return base
+    return _error_reader(f"writer {w.type} cannot be read as {r.type}")
+
+
+def _enum_reader(w: Schema, r: Schema) -> Reader:
+    wsyms = w.symbols
+    rset = set(r.symbols)
+    fallback = r.default_symbol
+    n = len(wsyms)
+
+    def read_enum(buf, pos):
+        i, pos = _read_int(buf, pos)
+        if i < 0 or i >= n:
+            raise AvroDecodeError("enum index out of range")
+        sym = wsyms[i]
+        if sym in rset:
+            return sym, pos
+        if fallback is not None:
+            return fallback, pos
+        raise AvroDecodeError(f"enum symbol {sym!r} unknown to the reader")
+    return read_enum
+
+
+def _record_reader(w: Schema, r: Schema) -> Reader:
+    reader_fields = {f.name: f for f in r.fields}
+    for f in r.fields:
+        for a in f.aliases:
+            reader_fields.setdefault(a, f)
+    steps: list[tuple[str | None, Reader]] = []
+    matched = set()
+    for wf in w.fields:
+        rf = reader_fields.get(wf.name)
+        if rf is not None and rf.name not in matched:
+            matched.add(rf.name)
+            steps.append((rf.name, resolve(wf.schema, rf.schema)))
+        else:
+            steps.append((None, resolve(wf.schema, wf.schema)))
+    defaults: list[tuple[str, Any]] = []
+    for rf in r.fields:
+        if rf.name in matched:
+            continue
+        if not rf.has_default:
+            return _error_reader(f"reader field {rf.name!r} is missing from the writer and has no default")
+        defaults.append((rf.name, default_value(rf.schema, rf.default)))
+
+    def read_record(buf, pos):
+        out = {}
+        for name, step in steps:
+            v, pos = step(buf, pos)
+            if name is not None:
+                out[name] = v
+        for name, v in defaults:
+            out[name] = v
+        return out, pos
+    return read_record
+
+
+def default_value(s: Schema, value: Any) -> Any:
+    """A JSON field default converted to the Spark representation of ``s``."""
+    t = s.type
+    if t == "union":
+        first = s.branches[0]
+        return _union_value(s, 0)(default_value(first, value))
+    if value is None or t == "null":
+        return None
+    if t in ("bytes", "fixed"):
+        raw = value.encode("latin-1") if isinstance(value, str) else bytes(value)
+        if s.logical == "decimal":
+            return Decimal(int.from_bytes(raw, "big", signed=True)).scaleb(-s.scale)
+        return raw
+    if t in ("float", "double"):
+        return float(value)
+    if t in ("int", "long"):
+        return int(value)
+    if t == "array":
+        return [default_value(s.items, v) for v in value]
+    if t == "map":
+        return [(k, default_value(s.values, v)) for k, v in value.items()]
+    if t == "record":
+        out = {}
+        for f in s.fields:
+            if f.name in value:
+                out[f.name] = default_value(f.schema, value[f.name])
+            elif f.has_default:
+                out[f.name] = default_value(f.schema, f.default)
+            else:
+                out[f.name] = None
+        return out
+    return value
+
+
+def compile_decoder(writer: str | dict, reader: str | dict | None = None) -> Callable[[bytes], Any]:
+    """A function from datum bytes to the decoded value, or AvroDecodeError.
+
+    Bytes after a complete datum are ignored; running out of bytes, an
+    impossible value or an unresolvable field raises.
+    """
+    w = parse_schema(writer)
+    r = parse_schema(reader) if reader is not None else w
+    read = resolve(w, r)
+
+    def decode(datum: bytes):
+        try:
+            return read(datum, 0)[0]
+        except (IndexError, struct.error) as exc:
+            raise AvroDecodeError("datum ends early") from exc
+    return decode
+
+
+# ---------------------------------------------------------------- compatibility
+
+
+def _compatible_type(old: Schema, new: Schema) -> bool:
+    """Whether data written as ``old`` can be read as ``new``, by the landing rules."""
+    if new.type == "union":
+        if old.type == "union":
+            return all(any(_compatible_type(ob, nb) for nb in new.branches) for ob in old.branches)
+        return any(_compatible_type(old, nb) for nb in new.branches)
+    if old.type == "union":
+        return False
+    if old.type == new.type:
+        if old.type == "record":
+            return _first_incompatible_field(old, new) is None
+        if old.type == "enum":
+            return set(old.symbols) <= set(new.symbols)
+        if old.type == "array":
+            return _compatible_type(old.items, new.items)
+        if old.type == "map":
+            return _compatible_type(old.values, new.values)
+        if old.type == "fixed":
+            return old.size == new.size
+        return True
+    return new.type in PROMOTIONS.get(old.type, ())
+
+
+def _first_incompatible_field(old: Schema, new: Schema) -> str | None:
+    old_fields = {f.name: f for f in old.fields}
+    for nf in new.fields:
+        of = old_fields.get(nf.name)
+        if of is None:
+            if not nf.has_default:
+                return nf.name
+        elif not _compatible_type(of.schema, nf.schema):
+            return nf.name
+    return None
+
+
+def first_incompatible_field(previous: str, current: str) -> str | None:
+    """First top-level field of ``current`` that cannot read ``previous`` data, or None."""
+    return _first_incompatible_field(parse_schema(previous), parse_schema(current))
+
+
+# ---------------------------------------------------------------- encoding
+
+
+def _write_long(n: int, out: bytearray) -> None:
+    z = ((n << 1) ^ (n >> 63)) & _MASK64
+    while z > 0x7F:
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    out.append(z)
+
+
+def _encode(s: Schema, v: Any, out: bytearray) -> None:
+    t = s.type
+    if t == "null":
+        return
+    if t == "boolean":
+        out.append(1 if v else 0)
+    elif t in ("int", "long"):
+        _write_long(int(v), out)
+    elif t == "float":
+        out += struct.pack(_FLOAT, v)
+    elif t == "double":
+        out += struct.pack(_DOUBLE, v)
+    elif t in ("bytes", "string"):
+        raw = v.encode("utf-8") if isinstance(v, str) else bytes(v)
+        _write_long(len(raw), out)
+        out += raw
+    elif t == "fixed":
+        out += bytes(v)
+    elif t == "enum":
+        _write_long(s.symbols.index(v), out)
+    elif t == "array":
+        if v:
+            _write_long(len(v), out)
+            for item in v:
+                _encode(s.items, item, out)
+        _write_long(0, out)
+    elif t == "map":
+        items = list(v.items()) if isinstance(v, dict) else list(v)
+        if items:
+            _write_long(len(items), out)
+            for k, item in items:
+                _encode(Schema("string"), k, out)
+                _encode(s.values, item, out)
+        _write_long(0, out)
+    elif t == "record":
+        for f in s.fields:
+            _encode(f.schema, v.get(f.name), out)
+    elif t == "union":
+        for i, b in enumerate(s.branches):
+            if (v is None) == (b.type == "null"):
+                _write_long(i, out)
+                _encode(b, v, out)
+                return
+        raise ValueError("no union branch for value")
+
+
+def encode_datum(schema: str | dict, value: Any) -> bytes:
+    """Avro binary encoding of ``value``; the inverse of ``compile_decoder``."""
+    out = bytearray()
+    _encode(parse_schema(schema), value, out)
+    return bytes(out)
