@@ -23,4 +23,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 def semi_join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
     """Semi or anti join of ``df`` with a small keyed side table."""
-    return df.join(bounded_broadcast(small.select(*on).dropDuplicates(on)), on, how)
+    return df.join(bounded_broadcast(small.select(*on).dropDuplicates(on)), on, how).select(*df.columns)

@@ -113,6 +113,7 @@ def landed_from_committed(spark: SparkSession, base: str, fail_on_data_loss: boo
     records = read_envelope(spark, source)
     assignment = read_assignment(spark, assignment_path)
     offsets.check_data_loss(records, assignment, fail_on_data_loss)
+    # A committed offset below the first retained one already reads from the first.
     batch = offsets.start_committed(records, assignment, default="latest").select(*ENVELOPE_COLUMNS)
     root = new_run_dir(spark, "ingest_from_committed")
     settings = LandingSettings(lake=f"{root}/lake/production", fail_on_data_loss=fail_on_data_loss)
@@ -259,3 +260,8 @@ def compact_and_report(spark: SparkSession, table: str) -> DataFrame:
     """Compact a topic table into one file per partition directory; rows and files after."""
     compact(spark, table)
     return partition_files(spark, table)
+
+
+def landed_from_committed_lenient(spark: SparkSession, base: str) -> DataFrame:
+    """``landed_from_committed`` with failing on data loss switched off: lost partitions start at their first offset."""
+    return landed_from_committed(spark, base, fail_on_data_loss=False)

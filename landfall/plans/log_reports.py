@@ -151,7 +151,8 @@ def lost_offsets(spark: SparkSession, base: str) -> DataFrame:
 LOST_OFFSETS_SQL = f"""SELECT a.topic, a."partition", a.committed_offset, min(r."offset") AS first_offset,
     min(r."offset") - a.committed_offset AS missing_offsets
 FROM {_DISTINCT} r JOIN partition_assignment a ON a.topic = r.topic AND a."partition" = r."partition"
-WHERE a.committed_offset IS NOT NULL GROUP BY ALL HAVING a.committed_offset < min(r."offset")"""
+WHERE a.committed_offset IS NOT NULL GROUP BY a.topic, a."partition", a.committed_offset
+HAVING a.committed_offset < min(r."offset")"""
 
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +175,7 @@ def partition_lag(spark: SparkSession, base: str) -> DataFrame:
 PARTITION_LAG_SQL = f"""SELECT a.topic, a."partition", a.committed_offset, min(r."offset") AS first_offset,
     max(r."offset") + 1 AS end_offset, count(*) AS records, max(r."offset") + 1 - a.committed_offset AS lag
 FROM {_DISTINCT} r JOIN partition_assignment a ON a.topic = r.topic AND a."partition" = r."partition"
-GROUP BY ALL"""
+GROUP BY a.topic, a."partition", a.committed_offset"""
 
 
 def read_offset_ranges(spark: SparkSession, base: str, length: int = 100) -> DataFrame:

@@ -242,8 +242,9 @@ def partition_files(spark: SparkSession, table: str, batch: str | None = None) -
 
 
 def _with_file(spark: SparkSession, table: str) -> DataFrame:
-    df = _visible(spark, table, _raw(spark, table, table_schema(spark, table)))
-    return df.select(*PARTITION_COLUMNS, BATCH_COLUMN, F.col("_metadata.file_path").alias("_file"))
+    raw = _raw(spark, table, table_schema(spark, table)).select(
+        *PARTITION_COLUMNS, BATCH_COLUMN, F.col("_metadata.file_path").alias("_file"))
+    return _visible(spark, table, raw)
 
 
 def compact(spark: SparkSession, table: str) -> CommitInfo:
