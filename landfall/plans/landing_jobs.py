@@ -146,12 +146,12 @@ def relanded_day(spark: SparkSession, base: str, day: str = "2026-05-10") -> Dat
     settings, topics, _ = _stream_run(spark, base, "reland_day")
     source, registry_path, assignment_path = _paths(base)
     other_before = landed_tables(spark, settings, topics).where(F.col("dt") != day)
-    before = other_before.select(F.xxhash64(*LANDED_COLUMNS).alias("h")).agg(
+    before = other_before.select(F.pmod(F.xxhash64(*LANDED_COLUMNS), F.lit(1 << 31)).alias("h")).agg(
         F.count("*").alias("n"), F.sum("h").alias("s")).collect()[0]
     reland(spark, read_envelope(spark, source), read_registry(spark, registry_path),
            read_assignment(spark, assignment_path), settings, day, f"reland-{day}")
     after = landed_tables(spark, settings, topics)
-    check = after.where(F.col("dt") != day).select(F.xxhash64(*LANDED_COLUMNS).alias("h")).agg(
+    check = after.where(F.col("dt") != day).select(F.pmod(F.xxhash64(*LANDED_COLUMNS), F.lit(1 << 31)).alias("h")).agg(
         F.count("*").alias("n"), F.sum("h").alias("s")).collect()[0]
     if (before["n"], before["s"]) != (check["n"], check["s"]):
         raise AssertionError("re-landing a day changed rows of other days")
@@ -165,7 +165,7 @@ def capped_file_layout(spark: SparkSession, base: str, num_files: int = 5) -> Da
     root = new_run_dir(spark, "control_parallelism")
     table = f"{root}/lake/production/data/web.pageview"
     commit = append_batch(pageview_rows(spark, base), table, "batch-000000000000", num_files)
-    return partition_files(spark, table, commit.batch)
+    return partition_files(spark, table, commit.data_batch)
 
 
 def replayed_append(spark: SparkSession, base: str) -> DataFrame:

@@ -5,12 +5,14 @@ Layout of a table at ``path``::
     path/dt=yyyy-MM-dd/hour=HH/minute=MM/batch=<batch key>/part-*.parquet
     path/_commits/part-*.parquet          one row per commit
 
-Every write names a batch key. Data is written with dynamic partition
-overwrite, so writing the same batch again replaces exactly that batch's
-partitions instead of adding rows. A commit row is added once the data is in
-place; readers only see batches that have a commit row, so a batch is visible
-all at once or not at all, and a rewrite (compaction) swaps old batches for the
-new one in a single commit. Spark skips ``_commits`` when it lists the table.
+Every write names a batch key. Each attempt to write a batch puts its files
+under its own ``batch=<key>.<attempt>`` folders (a plain append), and a commit
+row naming the batch key and the attempt is added once the data is in place.
+Readers only see attempts that have a commit row, so a batch is visible all at
+once or not at all, a batch that failed part-way leaves only invisible files,
+and writing a committed batch again is skipped. A rewrite (compaction,
+re-landing a day) swaps old files for new ones in a single commit. Spark skips
+``_commits`` when it lists the table.
 
 The table schema grows: new payload fields become columns (files written
 earlier read NULL there), dropped fields stay, and a column whose type changes
@@ -43,6 +45,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("operationParameters", T.MapType(T.StringType(), T.StringType()), True),
     T.StructField("operationMetrics", T.MapType(T.StringType(), T.StringType()), True),
     T.StructField("batch", T.StringType(), False),
+    T.StructField("data_batch", T.StringType(), False),
     T.StructField("removed_batches", T.ArrayType(T.StringType()), True),
     T.StructField("table_schema", T.StringType(), True),
 ])
@@ -59,6 +62,7 @@ class CommitInfo:
     rows: int
     timestamp: datetime
     skipped: bool = False
+    data_batch: str | None = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -100,7 +104,7 @@ def _latest_commit(spark: SparkSession, table: str):
 def committed_batch(spark: SparkSession, table: str, batch: str):
     """The commit row of ``batch``, or None."""
     rows = read_commits(spark, table).where(F.col("batch") == batch) \
-        .select("version", "timestamp", "operationMetrics").limit(1).collect()
+        .select("version", "timestamp", "operationMetrics", "data_batch").limit(1).collect()
     return rows[0] if rows else None
 
 
@@ -131,11 +135,11 @@ def merge_schema(current: T.StructType | None, incoming: T.StructType) -> T.Stru
 
 
 def _write_commit(spark: SparkSession, table: str, version: int, operation: str,
-                  parameters: dict, metrics: dict, batch: str, removed: list[str] | None,
-                  schema: T.StructType) -> datetime:
+                  parameters: dict, metrics: dict, batch: str, data_batch: str,
+                  removed: list[str] | None, schema: T.StructType) -> datetime:
     now = datetime.now(timezone.utc)
     row = (version, now, operation, {k: str(v) for k, v in parameters.items()},
-           {k: str(v) for k, v in metrics.items()}, batch, removed, schema.json())
+           {k: str(v) for k, v in metrics.items()}, batch, data_batch, removed, schema.json())
     spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits_path(table))
     return now
 
@@ -149,39 +153,54 @@ def _ordered_for_write(df: DataFrame, num_files: int) -> DataFrame:
     """
     spread = F.pmod(F.xxhash64("offset"), F.lit(num_files)) if "offset" in df.columns \
         else F.pmod(F.xxhash64(*df.columns), F.lit(num_files))
-    return df.repartition(*[F.col(c) for c in PARTITION_COLUMNS], spread)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *[F.col(c) for c in PARTITION_COLUMNS], spread)
+
+
+def _write_attempt(df: DataFrame, table: str, batch: str, repartition: bool = True,
+                   num_files: int = DEFAULT_NUM_FILES) -> tuple[str, int]:
+    """Write ``df`` under a fresh attempt of ``batch``; returns the attempt and its row count.
+
+    The files stay invisible until a commit row names the attempt, so the
+    faster file committer that moves task output straight into place is safe.
+    """
+    attempt = f"{batch}.{uuid.uuid4().hex[:12]}"
+    observed = Observation(f"write_{uuid.uuid4().hex}")
+    out = _ordered_for_write(df, num_files) if repartition else df
+    (out.observe(observed, F.count(F.lit(1)).alias("rows"))
+     .withColumn(BATCH_COLUMN, F.lit(attempt))
+     .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy(*PARTITION_COLUMNS, BATCH_COLUMN).parquet(table))
+    return attempt, int(observed.get.get("rows", 0) or 0)
 
 
 def append_batch(df: DataFrame, table: str, batch: str, num_files: int = DEFAULT_NUM_FILES,
                  operation: str = "WRITE", extra_parameters: dict | None = None) -> CommitInfo:
     """Append ``df`` to ``table`` as batch ``batch``; idempotent per batch key.
 
-    A batch that already has a commit is not written again. Otherwise its
-    partitions are (re)written with dynamic partition overwrite and a commit row
-    is added, so a retry after a failure anywhere in between ends in the same
-    table as a single run.
+    A batch that already has a commit is not written again. Otherwise a new
+    attempt is written and committed; files of an earlier, failed attempt were
+    never committed and stay invisible, so a retry after a failure anywhere in
+    between ends in the same table as a single run.
     """
     spark = df.sparkSession
     done = committed_batch(spark, table, batch)
     if done is not None:
         rows = int((done["operationMetrics"] or {}).get("numOutputRows", 0))
-        return CommitInfo(int(done["version"]), batch, rows, done["timestamp"], skipped=True)
+        return CommitInfo(int(done["version"]), batch, rows, done["timestamp"], skipped=True,
+                          data_batch=done["data_batch"])
 
     current = table_schema(spark, table)
     merged = merge_schema(current, df.schema)
-    observed = Observation(f"append_{uuid.uuid4().hex}")
-    out = _ordered_for_write(df, num_files).observe(observed, F.count(F.lit(1)).alias("rows"))
-    (out.withColumn(BATCH_COLUMN, F.lit(batch))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS, BATCH_COLUMN).parquet(table))
-    rows = int(observed.get.get("rows", 0) or 0)
+    attempt, rows = _write_attempt(df, table, batch, True, num_files)
 
     latest = _latest_commit(spark, table)
     version = 0 if latest is None else int(latest["version"]) + 1
     params = {"mode": "Append", "partitionBy": json.dumps(PARTITION_COLUMNS), "batch": batch}
     params.update(extra_parameters or {})
-    ts = _write_commit(spark, table, version, operation, params, {"numOutputRows": rows}, batch, None, merged)
-    return CommitInfo(version, batch, rows, ts)
+    ts = _write_commit(spark, table, version, operation, params, {"numOutputRows": rows}, batch, attempt,
+                       None, merged)
+    return CommitInfo(version, batch, rows, ts, data_batch=attempt)
 
 
 def _removed(commits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -198,7 +217,7 @@ def visible_batches(spark: SparkSession, table: str) -> DataFrame:
     """Batch keys readers may see: committed, and not wholly replaced by a later rewrite."""
     commits = read_commits(spark, table)
     whole, _ = _removed(commits)
-    return commits.select(BATCH_COLUMN).join(whole, BATCH_COLUMN, "left_anti").distinct()
+    return commits.select(F.col("data_batch").alias(BATCH_COLUMN)).join(whole, BATCH_COLUMN, "left_anti").distinct()
 
 
 def _visible(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
@@ -261,21 +280,17 @@ def compact(spark: SparkSession, table: str) -> CommitInfo:
     files_before = _with_file(spark, table).select("_file").distinct().count()
     batch = f"optimize-{uuid.uuid4().hex}"
     data = read_table(spark, table)
-    observed = Observation(f"compact_{uuid.uuid4().hex}")
-    (data.repartition(*[F.col(c) for c in PARTITION_COLUMNS])
-     .observe(observed, F.count(F.lit(1)).alias("rows"))
-     .withColumn(BATCH_COLUMN, F.lit(batch))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS, BATCH_COLUMN).parquet(table))
-    rows = int(observed.get.get("rows", 0) or 0)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    attempt, rows = _write_attempt(data.repartition(parts, *[F.col(c) for c in PARTITION_COLUMNS]),
+                                   table, batch, repartition=False)
     latest = _latest_commit(spark, table)
     version = int(latest["version"]) + 1
-    added = _count_batch_files(spark, table, batch)
+    added = _count_batch_files(spark, table, attempt)
     ts = _write_commit(spark, table, version, "OPTIMIZE", {"batch": batch},
                        {"numRemovedFiles": files_before, "numAddedFiles": added,
                         "numOutputRows": rows},
-                       batch, before, schema)
-    return CommitInfo(version, batch, rows, ts)
+                       batch, attempt, before, schema)
+    return CommitInfo(version, batch, rows, ts, data_batch=attempt)
 
 
 def _count_batch_files(spark: SparkSession, table: str, batch: str) -> int:
@@ -297,7 +312,8 @@ def replace_day(df: DataFrame, table: str, day: str, batch: str,
     done = committed_batch(spark, table, batch)
     if done is not None:
         rows = int((done["operationMetrics"] or {}).get("numOutputRows", 0))
-        return CommitInfo(int(done["version"]), batch, rows, done["timestamp"], skipped=True)
+        return CommitInfo(int(done["version"]), batch, rows, done["timestamp"], skipped=True,
+                          data_batch=done["data_batch"])
     current = table_schema(spark, table)
     merged = merge_schema(current, df.schema)
     replaced: list[str] = []
@@ -305,16 +321,10 @@ def replace_day(df: DataFrame, table: str, day: str, batch: str,
         replaced = [f"{day}|{r[BATCH_COLUMN]}" for r in
                     _visible(spark, table, _raw(spark, table, current)).where(F.col("dt") == day)
                     .select(BATCH_COLUMN).distinct().collect()]
-    observed = Observation(f"replace_{uuid.uuid4().hex}")
-    out = _ordered_for_write(df.where(F.col("dt") == day), num_files) \
-        .observe(observed, F.count(F.lit(1)).alias("rows"))
-    (out.withColumn(BATCH_COLUMN, F.lit(batch))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS, BATCH_COLUMN).parquet(table))
-    rows = int(observed.get.get("rows", 0) or 0)
+    attempt, rows = _write_attempt(df.where(F.col("dt") == day), table, batch, True, num_files)
     latest = _latest_commit(spark, table)
     version = 0 if latest is None else int(latest["version"]) + 1
     ts = _write_commit(spark, table, version, "WRITE",
                        {"mode": "Overwrite", "replaceWhere": f"dt = '{day}'", "batch": batch},
-                       {"numOutputRows": rows}, batch, replaced, merged)
-    return CommitInfo(version, batch, rows, ts)
+                       {"numOutputRows": rows}, batch, attempt, replaced, merged)
+    return CommitInfo(version, batch, rows, ts, data_batch=attempt)
