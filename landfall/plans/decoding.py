@@ -73,16 +73,6 @@ def writer_versions(spark: SparkSession, base: str) -> DataFrame:
     return decode.schema_version_mix(records, _assignment(spark, base), registry)
 
 
-WRITER_VERSIONS_SQL = """SELECT r.topic, strftime(r.timestamp AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt,
-    s.version AS writer_version, count(*) AS records
-FROM (SELECT DISTINCT * FROM broker_records) r
-JOIN partition_assignment a ON a.topic = r.topic AND a."partition" = r."partition"
-JOIN schema_registry s ON s.subject = r.topic || '-value'
- AND s.schema_id = CAST(('0x' || hex(substring(r.value, 2, 4))) AS BIGINT)
-WHERE octet_length(r.value) >= 5 AND get_bit(r.value, 0) IS NOT NULL AND substring(r.value, 1, 1) = '\\x00'::BLOB
-GROUP BY ALL"""
-
-
 def topic_rows(spark: SparkSession, base: str, topic: str, version: int | None = None) -> DataFrame:
     """The topic table's rows for ``topic`` (decode, flatten, time columns)."""
     records, registry = _inputs(spark, base)
