@@ -75,6 +75,13 @@ def retried_appends(spark: SparkSession, base: str) -> DataFrame:
     return commits.retried_batch_commits(_history(spark, base))
 
 
+RETRIED_APPENDS_SQL = f"""WITH a AS (SELECT table_path, version, timestamp, list_sort(map_entries(operationMetrics)) AS m,
+    TRY_CAST(operationMetrics['numOutputRows'] AS BIGINT) AS rows FROM table_commits WHERE {_APPEND})
+SELECT x.table_path, x.version, y.version AS retry_version, x.rows
+FROM a x JOIN a y ON x.table_path = y.table_path AND y.version = x.version + 1
+WHERE x.m = y.m AND abs(epoch_us(y.timestamp) - epoch_us(x.timestamp)) <= 300000000"""
+
+
 def daily_commit_summary(spark: SparkSession, base: str) -> DataFrame:
     """Commits and rows written per table, UTC day and operation."""
     return commits.commit_history_daily(_history(spark, base))
@@ -88,3 +95,11 @@ FROM table_commits GROUP BY ALL"""
 def missed_slots(spark: SparkSession, base: str) -> DataFrame:
     """30-minute trigger slots without an append, per table."""
     return commits.missed_trigger_slots(_history(spark, base))
+
+
+MISSED_SLOTS_SQL = f"""WITH a AS (SELECT DISTINCT table_path, epoch_us(timestamp) // 1800000000 AS slot
+    FROM table_commits WHERE {_APPEND} AND version <> 0),
+s AS (SELECT table_path, min(slot) AS lo, max(slot) AS hi FROM a GROUP BY table_path),
+g AS (SELECT table_path, unnest(range(lo, hi + 1)) AS slot FROM s)
+SELECT g.table_path, to_timestamp(g.slot * 1800) AS slot_start FROM g
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.table_path = g.table_path AND a.slot = g.slot)"""

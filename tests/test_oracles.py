@@ -35,6 +35,8 @@ CASES = [
     (cr.commit_monitoring_rows, cr.COMMIT_MONITORING_ROWS_SQL),
     (cr.append_attribution, cr.APPEND_ATTRIBUTION_SQL),
     (cr.daily_commit_summary, cr.DAILY_COMMIT_SUMMARY_SQL),
+    (cr.retried_appends, cr.RETRIED_APPENDS_SQL),
+    (cr.missed_slots, cr.MISSED_SLOTS_SQL),
 ]
 
 
