@@ -48,7 +48,8 @@ def land_stream(spark: SparkSession, source: str, registry: DataFrame, assignmen
     if available_now:
         run.query.awaitTermination()
         return run
-    return run_until_drained(run)
+    present = spark.read.schema(stream.schema).parquet(source).count()
+    return run_until_drained(run, present)
 
 
 def landed_tables(spark: SparkSession, settings: LandingSettings, topics: list[str]) -> DataFrame:

@@ -121,11 +121,31 @@ def start_landing(stream: DataFrame, registry: DataFrame, assignment: DataFrame,
     return run
 
 
-def run_until_drained(run: LandingRun, stop: bool = True) -> LandingRun:
-    """Wait until all available input is landed, then stop the query cleanly."""
+def run_until_drained(run: LandingRun, expected_rows: int, timeout_seconds: float = 3600.0,
+                      stop: bool = True) -> LandingRun:
+    """Wait until the query has read ``expected_rows`` input rows, then stop it cleanly.
+
+    Works with any trigger: with a long processing-time trigger the first batch
+    reads what is available and the query then idles until its next slot, so
+    progress, not idleness, tells when the input is consumed. A batch error is
+    raised as soon as the query stops on it.
+    """
+    import time
+
     q = run.query
+    deadline = time.monotonic() + timeout_seconds
     try:
-        q.processAllAvailable()
+        while True:
+            if q.exception() is not None:
+                raise q.exception()
+            read = sum(p.get("numInputRows", 0) for p in q.recentProgress)
+            if read >= expected_rows:
+                break
+            if not q.isActive:
+                break
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"landing read {read} of {expected_rows} rows before the time limit")
+            q.awaitTermination(1)
     finally:
         if stop:
             q.stop()
