@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Side tables up to this many rows are broadcast; larger ones take a shuffle join.
+# Side tables within both bounds are broadcast; larger ones take a shuffle join.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side table turns out to be large; AQE may still pick a broadcast at
-    run time from real sizes.
+    Bytes are measured on the rows written out as JSON. The check reads at most
+    ``max_rows + 1`` rows, so it stays cheap even when the side table turns out
+    to be large; AQE may still pick a broadcast at run time from real sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def semi_join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
