@@ -357,6 +357,8 @@ def _logical(s: Schema, read: Reader) -> Reader:
     if lt in ("timestamp-millis", "local-timestamp-millis") and s.type == "long":
         def read_millis(buf, pos):
             v, pos = read(buf, pos)
+            if not -(1 << 63) <= v * 1000 < 1 << 63:
+                raise AvroDecodeError("timestamp out of range")
             return v * 1000, pos
         return read_millis
     return read

@@ -16,7 +16,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Device time text the landing job accepts: yyyy-MM-dd'T'HH:mm:ss with ASCII digits,
 # hour 00-23 and minute and second 00-59.
-CLIENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLIENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

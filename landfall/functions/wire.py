@@ -37,7 +37,7 @@ def schema_id(value: Column | str) -> Column:
 def datum(value: Column | str) -> Column:
     """The value without its first 5 bytes: empty when 5 bytes or fewer, NULL when NULL."""
     v = _col(value)
-    return F.when(F.octet_length(v) > HEADER_BYTES, F.substring(v, HEADER_BYTES + 1, 1 << 30)) \
+    return F.when(F.octet_length(v) > HEADER_BYTES, F.substring(v, F.lit(HEADER_BYTES + 1), F.octet_length(v))) \
         .when(v.isNotNull(), F.lit(b"").cast("binary"))
 
 

@@ -11,6 +11,8 @@ tasks.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,18 +147,21 @@ def start_committed(records: DataFrame, assignment: DataFrame, default: str = "l
     if default == "earliest":
         start = F.coalesce(start, F.lit(-1).cast("bigint"))
     a = bounded_broadcast(assignment.select(*PARTITION_KEY, start.alias("_start")))
-    return (distinct_records(records).join(a, PARTITION_KEY)
-            .where(F.col("offset") >= F.col("_start")).drop("_start"))
+    return distinct_records(records.join(a, PARTITION_KEY)
+                            .where(F.col("offset") >= F.col("_start")).drop("_start"))
 
 
 def start_by_time(records: DataFrame, assignment: DataFrame, start_time: str) -> DataFrame:
     """Records from each assigned partition's first offset stamped at or after ``start_time``.
 
-    Reading is by offset from there on, so later offsets with earlier stamps
-    are included and earlier offsets with later stamps are not.
+    ``start_time`` is ISO text, in UTC unless it names a zone. Reading is by
+    offset from there on, so later offsets with earlier stamps are included and
+    earlier offsets with later stamps are not.
     """
+    start = datetime.fromisoformat(start_time)
+    start = start if start.tzinfo else start.replace(tzinfo=timezone.utc)
     assigned = distinct_records(assign_partitions(records, assignment))
-    starts = (assigned.where(F.col("timestamp") >= F.to_timestamp(F.lit(start_time)))
+    starts = (assigned.where(F.col("timestamp") >= F.lit(start))
               .groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_start")))
     return (assigned.join(starts, PARTITION_KEY)
             .where(F.col("offset") >= F.col("_start")).drop("_start"))
@@ -166,10 +171,10 @@ def offset_range_read(records: DataFrame, assignment: DataFrame, length: int = 1
     """Records in [committed_offset, committed_offset + length) of each assigned partition."""
     a = bounded_broadcast(assignment.where(F.col("committed_offset").isNotNull())
                           .select(*PARTITION_KEY, "committed_offset"))
-    return (distinct_records(records).join(a, PARTITION_KEY)
-            .where((F.col("offset") >= F.col("committed_offset"))
-                   & (F.col("offset") < F.col("committed_offset") + F.lit(length)))
-            .drop("committed_offset"))
+    return distinct_records(records.join(a, PARTITION_KEY)
+                            .where((F.col("offset") >= F.col("committed_offset"))
+                                   & (F.col("offset") < F.col("committed_offset") + F.lit(length)))
+                            .drop("committed_offset"))
 
 
 def split_by_rank(records: DataFrame, parts: int) -> DataFrame:

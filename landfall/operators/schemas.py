@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions import avro
+from landfall.sinks.topic_table import BATCH_COLUMN
 
 SUBJECT_SUFFIX = "-value"
 
@@ -54,7 +55,7 @@ class SchemaCollisionError(ValueError):
 def check_landable(reader_schema: str, topic: str, event_time_field: str = EVENT_TIME_FIELD) -> None:
     """Raise a clear error before landing a payload whose fields clash with landed columns."""
     names = avro.top_level_fields(reader_schema)
-    clash = [n for n in names if n.lower() in LANDED_COLUMNS]
+    clash = [n for n in names if n.lower() in {*LANDED_COLUMNS, BATCH_COLUMN}]
     if clash:
         raise SchemaCollisionError(
             f"topic {topic!r}: payload field(s) {clash} collide with the landed table's columns")

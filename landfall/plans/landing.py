@@ -4,8 +4,8 @@ The same function serves the stream (called from ``foreachBatch``) and batch
 re-landing. For each assigned topic, in turn, it appends the topic's rows as
 one replay-safe batch, records a commit and writes one monitoring row, empty
 topics included. Records already landed by earlier batches of the same run
-(verbatim copies delivered again) are skipped using the per-partition positions
-each commit records.
+(verbatim copies delivered again) are skipped; the per-partition positions each
+commit records tell which records can be copies.
 """
 
 from __future__ import annotations
@@ -19,15 +19,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.timecols import ingest_date
 from landfall.operators.decode import RegistrySnapshot
 from landfall.operators.joins import bounded_broadcast
 from landfall.operators.records import assign_partitions, distinct_records
 from landfall.operators.schemas import EVENT_TIME_FIELD, check_landable
 from landfall.plans.transform import ingest_transform
 from landfall.sinks import monitoring
-from landfall.sinks.topic_table import CommitInfo, append_batch, read_commits
+from landfall.sinks.topic_table import CommitInfo, append_batch, read_commits, read_table
 
 POSITIONS_PARAMETER = "endOffsets"
+STARTED_PARAMETER = "processStartTime"
 
 
 @dataclass
@@ -63,14 +65,27 @@ def _previous_positions(spark, table: str, key: str) -> dict[str, int]:
     return json.loads(rows[0]["p"]) if rows and rows[0]["p"] else {}
 
 
-def _skip_landed(rows: DataFrame, positions: dict[str, int]) -> DataFrame:
+def _skip_landed(rows: DataFrame, table: str, positions: dict[str, int]) -> DataFrame:
+    """``rows`` without the records that the table already holds.
+
+    Offsets above the highest one landed in their partition are new. Lower ones
+    may be copies, or records that arrive late; only those are looked up, in the
+    days that they fall in, since copies carry the same broker time.
+    """
     if not positions:
         return rows
     spark = rows.sparkSession
     pos = spark.createDataFrame([(int(p), int(o)) for p, o in positions.items()],
                                 "partition int, _landed bigint")
-    return (rows.join(bounded_broadcast(pos), "partition", "left")
-            .where(F.col("_landed").isNull() | (F.col("offset") > F.col("_landed")))
+    marked = rows.join(bounded_broadcast(pos), "partition", "left")
+    below = F.coalesce(F.col("offset") <= F.col("_landed"), F.lit(False))
+    days = [r["d"] for r in marked.where(below).select(ingest_date("timestamp").alias("d")).distinct().collect()]
+    if not days:
+        return rows
+    landed = (read_table(spark, table).where(F.col("dt").isin(days))
+              .select(F.col("partition").alias("_partition"), F.col("offset").alias("_offset")))
+    known = (F.col("partition") == F.col("_partition")) & (F.col("offset") == F.col("_offset"))
+    return (marked.where(~below).unionByName(marked.where(below).join(landed, known, "left_anti"))
             .drop("_landed"))
 
 
@@ -79,12 +94,16 @@ def assigned_topics(assignment: DataFrame) -> list[str]:
     return sorted(r["topic"] for r in assignment.select("topic").distinct().collect())
 
 
-def land_batch(batch: DataFrame, key: str, registry: DataFrame, assignment: DataFrame,
+def land_batch(batch: DataFrame, key: str, registry: DataFrame | Callable[[], DataFrame], assignment: DataFrame,
                settings: LandingSettings,
                after_topic: Callable[[str, CommitInfo], None] | None = None) -> list[CommitInfo]:
-    """Land one batch of envelope records; safe to run again with the same ``key``."""
+    """Land one batch of envelope records; safe to run again with the same ``key``.
+
+    A stream passes ``registry`` as a function that reads it anew, because a
+    DataFrame keeps the list of files it was made with.
+    """
     spark = batch.sparkSession
-    snapshot = RegistrySnapshot.load(registry)
+    snapshot = RegistrySnapshot.load(registry() if callable(registry) else registry)
     topics = assigned_topics(assignment)
     for topic in topics:
         reader = snapshot.reader(topic)
@@ -98,7 +117,7 @@ def land_batch(batch: DataFrame, key: str, registry: DataFrame, assignment: Data
             started = datetime.now(timezone.utc)
             table = settings.table(topic)
             previous = _previous_positions(spark, table, key)
-            topic_rows = _skip_landed(rows.where(F.col("topic") == topic), previous)
+            topic_rows = _skip_landed(rows.where(F.col("topic") == topic), table, previous)
             ends = {str(r["partition"]): int(r["o"]) for r in
                     topic_rows.groupBy("partition").agg(F.max("offset").alias("o")).collect()}
             positions = dict(previous)
@@ -107,7 +126,11 @@ def land_batch(batch: DataFrame, key: str, registry: DataFrame, assignment: Data
             landed = ingest_transform(topic_rows, snapshot, topic, None, settings.bucket_minutes,
                                       settings.event_time_field, dedup=False)
             commit = append_batch(landed, table, key, settings.num_files,
-                                  extra_parameters={POSITIONS_PARAMETER: json.dumps(positions, sort_keys=True)})
+                                  extra_parameters={
+                                      POSITIONS_PARAMETER: json.dumps(positions, sort_keys=True),
+                                      STARTED_PARAMETER: started.isoformat()})
+            # A batch that was committed before reports the start of the run that wrote it.
+            started = datetime.fromisoformat((commit.parameters or {}).get(STARTED_PARAMETER, started.isoformat()))
             monitoring.report_batch(spark, settings.lake, topic, key, commit.rows, started, commit.timestamp)
             commits.append(commit)
             if after_topic is not None:

@@ -6,6 +6,8 @@ Each run writes under a fresh folder below the session's lake root (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _paths(base: str) -> tuple[str, str, str]:
             table_path(base, "partition_assignment"))
 
 
-def land_stream(spark: SparkSession, source: str, registry: DataFrame, assignment: DataFrame,
+def land_stream(spark: SparkSession, source: str, registry: DataFrame | Callable[[], DataFrame], assignment: DataFrame,
                 settings: LandingSettings, checkpoint: str, available_now: bool = True,
                 trigger: str = "30 minutes", max_files_per_trigger: int | None = None,
                 after_topic=None):
@@ -73,9 +75,8 @@ def _stream_run(spark: SparkSession, base: str, name: str, **kwargs):
     source, registry_path, assignment_path = _paths(base)
     root = new_run_dir(spark, name)
     settings = LandingSettings(lake=f"{root}/lake/production")
-    registry = read_registry(spark, registry_path)
     assignment = read_assignment(spark, assignment_path)
-    run = land_stream(spark, source, registry, assignment, settings, f"{root}/checkpoint", **kwargs)
+    run = land_stream(spark, source, lambda: read_registry(spark, registry_path), assignment, settings, f"{root}/checkpoint", **kwargs)
     return settings, assigned_topics(assignment), run
 
 

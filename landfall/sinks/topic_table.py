@@ -2,11 +2,11 @@
 
 Layout of a table at ``path``::
 
-    path/dt=yyyy-MM-dd/hour=HH/minute=MM/batch=<batch key>/part-*.parquet
+    path/dt=yyyy-MM-dd/hour=HH/minute=MM/landing_batch=<batch key>/part-*.parquet
     path/_commits/part-*.parquet          one row per commit
 
 Every write names a batch key. Each attempt to write a batch puts its files
-under its own ``batch=<key>.<attempt>`` folders (a plain append), and a commit
+under its own ``landing_batch=<key>.<attempt>`` folders (a plain append), and a commit
 row naming the batch key and the attempt is added once the data is in place.
 Readers only see attempts that have a commit row, so a batch is visible all at
 once or not at all, a batch that failed part-way leaves only invisible files,
@@ -14,9 +14,9 @@ and writing a committed batch again is skipped. A rewrite (compaction,
 re-landing a day) swaps old files for new ones in a single commit. Spark skips
 ``_commits`` when it lists the table.
 
-The table schema grows: new payload fields become columns (files written
-earlier read NULL there), dropped fields stay, and a column whose type changes
-fails the append before anything is written.
+The table schema grows: new payload fields become columns, also inside nested
+records (files written earlier read NULL there), dropped fields stay, and a
+column whose type changes fails the append before anything is written.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ from pyspark.sql import types as T
 from landfall.operators.joins import bounded_broadcast
 
 PARTITION_COLUMNS = ["dt", "hour", "minute"]
-BATCH_COLUMN = "batch"
+# Names the write attempt in folder names; reserved, so that payloads may have a field called batch.
+BATCH_COLUMN = "landing_batch"
 COMMITS_DIR = "_commits"
 # Files written per table partition directory by one batch, at most.
 DEFAULT_NUM_FILES = 5
@@ -65,6 +66,7 @@ class CommitInfo:
     timestamp: datetime
     skipped: bool = False
     data_batch: str | None = None
+    parameters: dict | None = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -106,7 +108,7 @@ def _latest_commit(spark: SparkSession, table: str):
 def committed_batch(spark: SparkSession, table: str, batch: str):
     """The commit row of ``batch``, or None."""
     rows = read_commits(spark, table).where(F.col("batch") == batch) \
-        .select("version", "timestamp", "operationMetrics", "data_batch").limit(1).collect()
+        .select("version", "timestamp", "operationMetrics", "data_batch", "operationParameters").limit(1).collect()
     return rows[0] if rows else None
 
 
@@ -118,6 +120,22 @@ def table_schema(spark: SparkSession, table: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(latest["table_schema"]))
 
 
+def _merged_type(old: T.DataType, new: T.DataType) -> T.DataType | None:
+    """A type that holds both, which may only differ in the fields of nested records; None on a conflict."""
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        have, come = ({f.name: f.dataType for f in t.fields} for t in (old, new))
+        merged = {n: _merged_type(t, come[n]) if n in come else t for n, t in have.items()}
+        merged |= {n: t for n, t in come.items() if n not in have}
+        return None if None in merged.values() else T.StructType([T.StructField(n, t) for n, t in merged.items()])
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        item = _merged_type(old.elementType, new.elementType)
+        return item and T.ArrayType(item)
+    if isinstance(old, T.MapType) and isinstance(new, T.MapType) and old.keyType == new.keyType:
+        value = _merged_type(old.valueType, new.valueType)
+        return value and T.MapType(old.keyType, value)
+    return old if old == new or isinstance(new, T.NullType) else None
+
+
 def merge_schema(current: T.StructType | None, incoming: T.StructType) -> T.StructType:
     """Table schema after appending ``incoming``: old columns first, new ones after.
 
@@ -126,14 +144,13 @@ def merge_schema(current: T.StructType | None, incoming: T.StructType) -> T.Stru
     if current is None:
         return incoming
     have = {f.name: f for f in current.fields}
+    merged = {f.name: _merged_type(have[f.name].dataType, f.dataType) for f in incoming.fields if f.name in have}
     conflicts = [f"{f.name}: {have[f.name].dataType.simpleString()} -> {f.dataType.simpleString()}"
-                 for f in incoming.fields
-                 if f.name in have and have[f.name].dataType != f.dataType
-                 and not isinstance(f.dataType, T.NullType)]
+                 for f in incoming.fields if f.name in have and merged[f.name] is None]
     if conflicts:
         raise SchemaConflictError("column type change refused: " + "; ".join(conflicts))
     added = [f for f in incoming.fields if f.name not in have]
-    return T.StructType(list(current.fields) + added)
+    return T.StructType([T.StructField(f.name, merged.get(f.name, f.dataType)) for f in current.fields] + added)
 
 
 def _write_commit(spark: SparkSession, table: str, version: int, operation: str,
@@ -198,7 +215,7 @@ def append_batch(df: DataFrame, table: str, batch: str, num_files: int = DEFAULT
     if done is not None:
         rows = int((done["operationMetrics"] or {}).get("numOutputRows", 0))
         return CommitInfo(int(done["version"]), batch, rows, done["timestamp"], skipped=True,
-                          data_batch=done["data_batch"])
+                          data_batch=done["data_batch"], parameters=done["operationParameters"])
 
     current = table_schema(spark, table)
     merged = merge_schema(current, df.schema)
@@ -210,7 +227,7 @@ def append_batch(df: DataFrame, table: str, batch: str, num_files: int = DEFAULT
     params.update(extra_parameters or {})
     ts = _write_commit(spark, table, version, operation, params, {"numOutputRows": rows}, batch, attempt,
                        None, merged)
-    return CommitInfo(version, batch, rows, ts, data_batch=attempt)
+    return CommitInfo(version, batch, rows, ts, data_batch=attempt, parameters=params)
 
 
 def _removed(commits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -286,10 +303,13 @@ def compact(spark: SparkSession, table: str) -> CommitInfo:
     schema = table_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"no committed data in table {table}")
+    # Exactly the batches listed here are copied and replaced; one that lands meanwhile stays as it is.
     before = [r[BATCH_COLUMN] for r in visible_batches(spark, table).collect()]
     files_before = _with_file(spark, table).select("_file").distinct().count()
     batch = f"optimize-{uuid.uuid4().hex}"
-    data = read_table(spark, table)
+    data = (read_table(spark, table, with_batch=True)
+            .join(spark.createDataFrame([(b,) for b in before], f"{BATCH_COLUMN} string"), BATCH_COLUMN, "left_semi")
+            .drop(BATCH_COLUMN))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     attempt, rows = _write_attempt(data.repartition(parts, *[F.col(c) for c in PARTITION_COLUMNS]),
                                    table, batch, repartition=False)

@@ -91,7 +91,7 @@ class LandingRun:
     commits: list[CommitInfo] = field(default_factory=list)
 
 
-def start_landing(stream: DataFrame, registry: DataFrame, assignment: DataFrame,
+def start_landing(stream: DataFrame, registry: DataFrame | Callable[[], DataFrame], assignment: DataFrame,
                   settings: LandingSettings, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                   available_now: bool = False,
                   after_topic: Callable[[str, CommitInfo], None] | None = None) -> LandingRun:
@@ -121,31 +121,25 @@ def start_landing(stream: DataFrame, registry: DataFrame, assignment: DataFrame,
     return run
 
 
-def run_until_drained(run: LandingRun, expected_rows: int, timeout_seconds: float = 3600.0,
-                      stop: bool = True) -> LandingRun:
+def run_until_drained(run: LandingRun, expected_rows: int, stop: bool = True) -> LandingRun:
     """Wait until the query has read ``expected_rows`` input rows, then stop it cleanly.
 
     Works with any trigger: with a long processing-time trigger the first batch
     reads what is available and the query then idles until its next slot, so
-    progress, not idleness, tells when the input is consumed. A batch error is
-    raised as soon as the query stops on it.
+    progress, not idleness, tells when the input is consumed. Spark keeps only
+    the newest progress reports, so rows are remembered by batch. A batch error
+    is raised as soon as the query stops on it.
     """
-    import time
-
     q = run.query
-    deadline = time.monotonic() + timeout_seconds
+    read: dict[int, int] = {}
     try:
-        while True:
-            if q.exception() is not None:
-                raise q.exception()
-            read = sum(p.get("numInputRows", 0) for p in q.recentProgress)
-            if read >= expected_rows:
-                break
-            if not q.isActive:
-                break
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"landing read {read} of {expected_rows} rows before the time limit")
+        while q.isActive and sum(read.values()) < expected_rows:
             q.awaitTermination(1)
+            for progress in q.recentProgress:
+                number = progress["batchId"]
+                read[number] = max(read.get(number, 0), progress["numInputRows"] or 0)
+        if q.exception() is not None:
+            raise q.exception()
     finally:
         if stop:
             q.stop()

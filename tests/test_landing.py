@@ -120,3 +120,51 @@ def test_collision_stops_landing(spark):
     reg = spark.createDataFrame([("ping-value", 1, 1, clash)], "subject string, version int, schema_id int, schema string")
     with pytest.raises(SchemaCollisionError):
         land_batch(_log(spark), "x-000000000000", reg, _assignment(spark), LandingSettings(lake=new_run_dir(spark, "c")))
+
+
+def test_late_lower_offsets_land(spark):
+    root = new_run_dir(spark, "test-late")
+    settings = LandingSettings(lake=root)
+    log, reg, asg = _log(spark), _registry(spark), _assignment(spark)
+    land_batch(log.where("offset >= 20"), "run-000000000000", reg, asg, settings)
+    land_batch(log.where("offset < 25"), "run-000000000001", reg, asg, settings)
+    landed = tt.read_table(spark, settings.table("ping"))
+    assert landed.count() == landed.select("partition", "offset").distinct().count() == 44
+
+
+def test_registry_is_read_anew_for_every_batch(spark):
+    root = new_run_dir(spark, "test-registry")
+    settings = LandingSettings(lake=root)
+    log, asg = _log(spark), _assignment(spark)
+    versions = iter([(1,), (1, 2)])
+    read = lambda: _registry(spark, next(versions))
+    land_batch(log.where("offset < 10"), "run-000000000000", read, asg, settings)
+    assert "note" not in tt.read_table(spark, settings.table("ping")).columns
+    land_batch(log.where("offset >= 10"), "run-000000000001", read, asg, settings)
+    assert "note" in tt.read_table(spark, settings.table("ping")).columns
+
+
+def test_replay_after_a_lost_report_keeps_the_first_start(spark, monkeypatch):
+    root = new_run_dir(spark, "test-report")
+    settings = LandingSettings(lake=root)
+    args = _log(spark), "run-000000000000", _registry(spark), _assignment(spark), settings
+    # Made up for the test: the run stops after the commit, before it reports.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(monitoring, "report_batch", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            land_batch(*args)
+    land_batch(*args)
+    land_batch(*args)
+    rows = monitoring.read_monitoring(spark, root).where("data_tag = 'ping'").collect()
+    assert len(rows) == 1 and rows[0].process_start_time <= rows[0].delta_time
+
+
+def test_nested_fields_and_a_field_called_batch_survive(spark):
+    table = new_run_dir(spark, "test-nested")
+    place = "'2026-05-10' dt, '20' hour, '00' minute"
+    tt.append_batch(spark.sql(f"SELECT 1L offset, 'B7' batch, array(struct('a' AS sku)) lines, {place}"), table, "b-0")
+    tt.append_batch(spark.sql(f"SELECT 2L offset, 'B8' batch, array(struct('b' AS sku, 0.5D AS discount)) lines, {place}"),
+                    table, "b-1")
+    rows = tt.read_table(spark, table).orderBy("offset").collect()
+    assert [r.batch for r in rows] == ["B7", "B8"]
+    assert [(r.lines[0].sku, r.lines[0].discount) for r in rows] == [("a", None), ("b", 0.5)]

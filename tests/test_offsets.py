@@ -99,3 +99,17 @@ def test_start_latest_reads_only_arrivals(spark):
     later = halves.where("part = 1").drop("part")
     got = offsets.start_latest(first, later).count()
     assert got == later.count()
+
+
+def test_start_time_is_utc_in_any_session_zone(spark):
+    log = spark.sql("SELECT 't' topic, 0 partition, id offset, timestamp_seconds(1778371200 + (id - 2) * 3600) timestamp, "
+                    "CAST(null AS binary) key, CAST(null AS binary) value, 0 timestampType FROM range(12)")
+    assignment = spark.createDataFrame([("t", 0, None)], "topic string, partition int, committed_offset bigint")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for own in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", own)
+            got = offsets.start_by_time(log, assignment, "2026-05-10 00:00:00").agg({"offset": "min"}).first()[0]
+            assert got == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

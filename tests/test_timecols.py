@@ -76,3 +76,10 @@ def test_wire_header_fields(spark):
     assert got[4] == (0, 102, bytearray(b"\x02\x04"))
     assert got[5][0] == 123 and got[5][1] is not None
     assert got[6] == (1, 4294967295, bytearray(b"\x00"))
+
+
+def test_a_trailing_line_break_is_no_time(spark):
+    from landfall.functions.timecols import client_timestamp
+
+    df = spark.createDataFrame([("2026-05-10T20:00:00\n",), ("2026-05-10T20:00:00",)], "s string")
+    assert [r[0] is None for r in df.select(client_timestamp("s")).collect()] == [True, False]
