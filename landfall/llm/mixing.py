@@ -21,7 +21,7 @@ from landfall.operators.joins import bounded_broadcast
 from landfall.session import cut_lineage
 
 # Hash ranges per source: bounds both the ordered rows and the error of the fraction.
-RANGES = 1 << 14
+RANGES = 1 << 12
 
 
 def water_filled(sources: DataFrame, total: Column, max_epochs: float) -> DataFrame:

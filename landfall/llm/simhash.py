@@ -120,5 +120,5 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     grouped = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                .withColumn("root", F.coalesce("root", "fp")))
     smallest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
-    return (rows.join(grouped.select("fp", "root"), "fp").join(smallest, "root")
-            .select("doc_id", "text_key", "fp", "component_id"))
+    groups = grouped.join(smallest, "root").select("fp", "component_id")
+    return rows.join(groups, "fp").select("doc_id", "text_key", "fp", "component_id")
