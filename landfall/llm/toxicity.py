@@ -1,7 +1,7 @@
 """Toxic passages as maximum-scoring segments of a text.
 
-Each word has a log-odds score: how much more often it stands in toxic than in
-clean labelled documents. A Dirichlet prior with the frequencies of the whole
+Each word stem has a log-odds score: how many more toxic than clean labelled
+documents use it. A text that repeats a word counts once. A Dirichlet prior with the frequencies of the whole
 corpus smooths the counts, scores are drawn towards zero by their standard error,
 and a small cost per word makes ordinary text score below zero. One linear scan finds every passage whose score no longer and
 no shorter passage around it beats.
@@ -9,8 +9,9 @@ no shorter passage around it beats.
 A high score can arise by chance, the more easily the longer the text. For clean
 text the best score follows an extreme-value law: a text of n words is expected
 to hold ``K n exp(-lambda S)`` passages of score S or more. Its parameters come
-from the word scores and from clean documents. A document's score compares this
-expected number for its best passage with the number that is taken as even odds.
+from the word scores and from clean documents. The best passages of a document
+are judged together in this way, and its score compares the number expected by
+chance with the number that is taken as even odds.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
+# Letters that stand for a word's stem, so that its inflected forms share their evidence.
+STEM_LETTERS = 5
 # Words of prior evidence, spread as in the whole corpus.
-PRIOR_WORDS = 20_000.0
+PRIOR_WORDS = 3_000.0
 # Standard errors by which a word's log odds are drawn towards zero: a word seen in few documents proves little.
 CAUTION = 1.5
 # What every word costs, in log odds.
-WORD_COST = 0.3
+WORD_COST = 1.2
 # Expected chance passages at which a document is as likely toxic as not.
 EVEN_ODDS = 0.01
 NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
@@ -40,7 +43,9 @@ def toxicity_words(text: Column) -> Column:
 
 
 def buckets(text: Column) -> Column:
-    return F.transform(toxicity_words(text), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
+    """A bucket for the stem of each word."""
+    return F.transform(toxicity_words(text), lambda w: F.pmod(
+        F.xxhash64(F.left(w, F.lit(STEM_LETTERS))), F.lit(BUCKETS)).cast("int"))
 
 
 @dataclass
@@ -78,7 +83,7 @@ def log_odds(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Word scores by bucket and the share of each bucket in clean text.
 
     ``counts`` has a row for each bucket that occurs, ``BUCKETS`` at most, with
-    its words in ``toxic``, ``clean`` and ``all`` documents.
+    the ``toxic``, ``clean`` and ``all`` documents that use it.
     """
     table = np.zeros((3, BUCKETS))
     seen = counts.toPandas()
@@ -109,35 +114,58 @@ def trained(docs: DataFrame, calibration_rows: int = 2000) -> ToxicityModel:
     All documents count, for the scores and for the prior. The rate of chance
     passages is fitted on up to ``calibration_rows`` clean documents.
     """
-    words = docs.select("toxic", F.explode(buckets(F.col("text"))).alias("bucket"))
+    words = docs.select("toxic", F.explode(F.array_distinct(buckets(F.col("text")))).alias("bucket"))
     counts = words.groupBy("bucket").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"),
         F.count(F.lit(1)).alias("all"))
     scores, shares = log_odds(counts)
     lam = decay(scores, shares)
     # For clean text, K n exp(-lambda S) of the best passage follows an exponential law with mean one.
-    clean = docs.where("toxic = 0").limit(calibration_rows).select(best_passage(buckets(F.col("text")), scores).alias("b"))
+    clean = docs.where("toxic = 0").limit(calibration_rows).select(passages(buckets(F.col("text")), scores, lam).alias("b"))
     n, terms = clean.where("b.words > 0").agg(
         F.count(F.lit(1)), F.sum(F.col("b.words") * F.exp(-lam * F.col("b.score")))).first()
     return ToxicityModel(scores.astype(np.float32), lam, n / terms if n else 1.0)
 
 
-_PASSAGES = "struct<words:int,score:double,passages:array<struct<start:int,end:int,score:double>>>"
+def chance(scores: np.ndarray, words: int, lam: float, k: float) -> float:
+    """Expected number of clean texts of this length, per text, whose best passages score as high together.
 
+    The r best passages are judged by their sum, for every r; the strongest
+    verdict counts, with a factor of two against each further passage.
+    """
+    excess = np.cumsum(np.sort(lam * scores - np.log(k * max(words, 1)))[::-1])
+    r = np.arange(1, len(excess) + 1)
+    excess, r = excess[excess > 0], r[excess > 0]
+    if not len(r):
+        return 1.0
+    factorials = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, r[-1] + 1)))])
+    logs = -excess + (r - 1) * np.log(2 * excess) - factorials[r] - factorials[r - 1]
+    return float(min(1.0, np.exp(logs.min())))
+
+
+_FOUND = "struct<words:int,score:double,chance:double,passages:array<struct<start:int,end:int,score:double>>>"
 
-def best_passage(tokens: Column, scores: np.ndarray, least: Column | None = None) -> Column:
-    """``words``, best ``score`` (0 without any) and the ``passages`` that score ``least`` or more, by word position."""
-    @F.arrow_udf(_PASSAGES)
-    def column(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+
+def passages(tokens: Column, scores: np.ndarray, lam: float, k: float = 1.0) -> Column:
+    """``words``, best ``score`` (0 without any), ``chance`` and the ``passages`` by word position.
+
+    Kept are the passages that chance gives fewer than ``EVEN_ODDS`` times in a clean text of this length.
+    """
+    @F.arrow_udf(_FOUND)
+    def column(texts: pa.Array) -> pa.Array:
         rows = []
-        for text, low in zip(texts, wanted.to_pylist(), strict=True):
+        for text in texts:
             own = segments(scores[text.values.to_numpy()])
-            rows.append({"words": len(text), "score": max((s for *_, s in own), default=0.0),
-                         "passages": [{"start": a, "end": b, "score": s} for a, b, s in own if s >= low]})
-        return pa.array(rows, pa.struct([("words", pa.int32()), ("score", pa.float64()), ("passages", pa.list_(
-            pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))]))
+            values = np.array([score for *_, score in own])
+            least = np.log(k * max(len(text), 1) / EVEN_ODDS) / lam
+            rows.append({"words": len(text), "score": float(values.max(initial=0.0)),
+                         "chance": chance(values, len(text), lam, k),
+                         "passages": [{"start": a, "end": b, "score": v} for a, b, v in own if v >= least]})
+        return pa.array(rows, pa.struct([
+            ("words", pa.int32()), ("score", pa.float64()), ("chance", pa.float64()), ("passages", pa.list_(
+                pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))]))
 
-    return column(tokens, F.lit(1e300) if least is None else least)
+    return column(tokens)
 
 
 def judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,10 +173,6 @@ def judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and blank texts have no passages; they score as low as clean text.
     """
-    tokens = buckets(F.col("text"))
-    # A passage is significant if chance gives fewer than EVEN_ODDS of its kind in a text of this length.
-    least = F.log(F.greatest(F.size(tokens), F.lit(1)) * F.lit(model.k / EVEN_ODDS)) / F.lit(model.lam)
-    expected = F.lit(model.k) * F.greatest("_found.words", F.lit(1)) * F.exp(-F.lit(model.lam) * F.col("_found.score"))
-    return (docs.withColumn("_found", best_passage(tokens, model.scores, least))
-            .withColumn("toxicity", F.when(F.col("_found.score") > 0, 1 / (1 + expected / EVEN_ODDS)).otherwise(F.lit(0.0)))
+    return (docs.withColumn("_found", passages(buckets(F.col("text")), model.scores, model.lam, model.k))
+            .withColumn("toxicity", 1 / (1 + F.col("_found.chance") / EVEN_ODDS))
             .withColumn("passages", F.col("_found.passages")).drop("_found"))
