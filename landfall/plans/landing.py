@@ -43,7 +43,6 @@ class LandingSettings:
     bucket_minutes: int = 30
     num_files: int = 5
     event_time_field: str = EVENT_TIME_FIELD
-    fail_on_data_loss: bool = True
 
     def table(self, topic: str) -> str:
         return f"{self.lake.rstrip('/')}/data/{topic}"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ from landfall.sinks.topic_table import (
 )
 from landfall.sources.tables import read_assignment, read_envelope, read_registry, table_path
 from landfall.streaming.landing import (
+    assigned_partitions,
+    batch_cap,
+    broker_options,
     broker_stream,
     envelope_stream,
     run_until_drained,
@@ -118,7 +122,7 @@ def landed_from_committed(spark: SparkSession, base: str, fail_on_data_loss: boo
     # A committed offset below the first retained one already reads from the first.
     batch = offsets.start_committed(records, assignment, default="latest").select(*ENVELOPE_COLUMNS)
     root = new_run_dir(spark, "ingest_from_committed")
-    settings = LandingSettings(lake=f"{root}/lake/production", fail_on_data_loss=fail_on_data_loss)
+    settings = LandingSettings(lake=f"{root}/lake/production")
     land_batch(batch, "committed-000000000000", read_registry(spark, registry_path), assignment, settings)
     return landed_tables(spark, settings, assigned_topics(assignment))
 
@@ -233,26 +237,12 @@ def broker_connection(spark: SparkSession, base: str, bootstrap_servers: str = "
     a deployment can check them. Credentials are supplied by the caller.
     """
     _, _, assignment_path = _paths(base)
-    a = read_assignment(spark, assignment_path)
-    per_topic = a.groupBy("topic").agg(F.sort_array(F.collect_set("partition")).alias("p"))
-    assign = per_topic.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("topic", "p")))).alias("v"))
-    assign_json = assign.collect()[0]["v"]
-    options = {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "kafka.security.protocol": "SSL",
-        "assign": assign_json,
-        "groupIdPrefix": group_id_prefix,
-        "startingOffsets": "latest",
-        "failOnDataLoss": "true",
-        "minPartitions": "200",
-        "maxOffsetsPerTrigger": str(30_000 * 1800),
-        "kafka.fetch.min.bytes": str(1 << 20),
-        "kafka.fetch.max.wait.ms": "10000",
-    }
+    options = broker_options(bootstrap_servers, assigned_partitions(read_assignment(spark, assignment_path)),
+                             group_id_prefix, max_offsets_per_trigger=batch_cap())
     try:
-        broker_stream(spark, bootstrap_servers, {}, group_id_prefix)
+        broker_stream(spark, options)
         available = True
-    except Exception:
+    except AnalysisException:
         available = False
     rows = sorted(options.items()) + [("connector_available", str(available).lower())]
     return spark.createDataFrame(rows, "option string, value string")

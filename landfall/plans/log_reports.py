@@ -16,7 +16,7 @@ from landfall.functions.timecols import ingest_date, ingest_hour, minute_bucket
 from landfall.operators import offsets, profile, records as rec
 from landfall.sources.tables import read_assignment, read_envelope, table_path
 
-# Reference job settings.
+# Default job settings.
 BUCKET_MINUTES = 30
 LATE_AFTER_MS = 30 * 60 * 1000
 

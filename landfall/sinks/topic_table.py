@@ -38,8 +38,6 @@ BATCH_COLUMN = "landing_batch"
 COMMITS_DIR = "_commits"
 # Files written per table partition directory by one batch, at most.
 DEFAULT_NUM_FILES = 5
-# Rows per data file a directory should reach before it is split over more files.
-ROWS_PER_FILE = 1_000_000
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
@@ -163,25 +161,16 @@ def _write_commit(spark: SparkSession, table: str, version: int, operation: str,
     return now
 
 
-def _ordered_for_write(df: DataFrame, num_files: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def _ordered_for_write(df: DataFrame, num_files: int) -> DataFrame:
     """One shuffle that caps files per partition directory at ``num_files``.
 
-    A directory gets min(num_files, ceil(rows / rows_per_file)) files, so small
-    directories get one file and only large ones are split. Rows go to tasks by
-    (dt, hour, minute, hash of offset mod that count); each task writes one file
-    per directory it holds. The per-directory counts need only the time columns,
-    so the payload decoding is not run for them; the count table has one row per
-    directory and is broadcast behind a size check.
+    Rows go to tasks by (dt, hour, minute, hash of offset mod ``num_files``), so
+    a directory that holds most of a batch is written by that many tasks, and
+    each task writes one file per directory it holds.
     """
-    files = F.least(F.lit(num_files), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file))))
-    sizes = df.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_n")) \
-        .select(*PARTITION_COLUMNS, files.cast("int").alias("_files"))
     key = F.col("offset") if "offset" in df.columns else F.monotonically_increasing_id()
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.join(bounded_broadcast(sizes), PARTITION_COLUMNS)
-            .repartition(parts, *[F.col(c) for c in PARTITION_COLUMNS], F.pmod(F.xxhash64(key), F.col("_files")))
-            .drop("_files")
-            .select(*df.columns))
+    return df.repartition(parts, *PARTITION_COLUMNS, F.pmod(F.xxhash64(key), F.lit(num_files)))
 
 
 def _write_attempt(df: DataFrame, table: str, batch: str, repartition: bool = True,

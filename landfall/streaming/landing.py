@@ -17,13 +17,15 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.plans.landing import LandingSettings, batch_key, land_batch
 from landfall.sinks.topic_table import CommitInfo
 from landfall.sources.tables import ENVELOPE_SCHEMA, check_columns
 
-# Reference job settings: a 30-minute trigger, 30,000 records/s at most.
-DEFAULT_TRIGGER = "30 minutes"
+# A 30-minute trigger, 30,000 records/s at most.
+TRIGGER_MINUTES = 30
+DEFAULT_TRIGGER = f"{TRIGGER_MINUTES} minutes"
 DEFAULT_MAX_RECORDS_PER_SECOND = 30_000
 
 
@@ -50,14 +52,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def broker_stream(spark: SparkSession, bootstrap_servers: str, assignment: dict[str, list[int]],
-                  group_id_prefix: str, starting_offsets: str = "latest", min_partitions: int = 200,
-                  max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True,
-                  extra_options: dict[str, str] | None = None) -> DataFrame:
-    """The live broker as a stream: assigned partitions over TLS with fetch tuning.
+def assigned_partitions(assignment: DataFrame) -> dict[str, list[int]]:
+    """Partitions by topic, from the assignment table, which has one row per partition."""
+    rows = assignment.groupBy("topic").agg(F.sort_array(F.collect_set("partition")).alias("partitions")).collect()
+    return {r["topic"]: list(r["partitions"]) for r in rows}
 
-    Needs the Spark Kafka connector on the classpath. ``extra_options`` carries
-    connector settings such as ``kafka.ssl.*`` credentials, which callers supply.
+
+def broker_options(bootstrap_servers: str, assignment: dict[str, list[int]], group_id_prefix: str,
+                   starting_offsets: str = "latest", min_partitions: int = 200,
+                   max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True,
+                   extra_options: dict[str, str] | None = None) -> dict[str, str]:
+    """Source options for assigned partitions over TLS with fetch tuning.
+
+    ``extra_options`` carries connector settings such as ``kafka.ssl.*``
+    credentials, which callers supply.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -72,12 +80,16 @@ def broker_stream(spark: SparkSession, bootstrap_servers: str, assignment: dict[
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
-    options.update(extra_options or {})
+    return options | (extra_options or {})
+
+
+def broker_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """The live broker as a stream; needs the Spark Kafka connector on the classpath."""
     return spark.readStream.format("kafka").options(**options).load()
 
 
 def batch_cap(records_per_second: int = DEFAULT_MAX_RECORDS_PER_SECOND,
-              trigger_seconds: int = 30 * 60) -> int:
+              trigger_seconds: int = TRIGGER_MINUTES * 60) -> int:
     """Records one micro-batch may read: the rate times the trigger interval."""
     return int(records_per_second) * int(trigger_seconds)
 
@@ -121,6 +133,26 @@ def start_landing(stream: DataFrame, registry: DataFrame | Callable[[], DataFram
     return run
 
 
+def land_from_broker(spark: SparkSession, environment: str, lake: str, bootstrap_servers: str,
+                     registry: DataFrame | Callable[[], DataFrame], assignment: DataFrame, checkpoint: str,
+                     group_id_prefix: str = "landing", trigger_minutes: int = TRIGGER_MINUTES,
+                     records_per_second: int = DEFAULT_MAX_RECORDS_PER_SECOND, fail_on_data_loss: bool = True,
+                     kafka_options: dict[str, str] | None = None) -> LandingRun:
+    """Start the landing job of one environment (``production``, ``staging``, ...) on the live broker.
+
+    Reads the assigned partitions, at most ``records_per_second`` times the
+    trigger interval in a batch, and writes below ``lake/environment``. With
+    ``fail_on_data_loss`` the query fails when the broker no longer holds offsets
+    that it still has to read.
+    """
+    options = broker_options(bootstrap_servers, assigned_partitions(assignment), group_id_prefix,
+                             max_offsets_per_trigger=batch_cap(records_per_second, trigger_minutes * 60),
+                             fail_on_data_loss=fail_on_data_loss, extra_options=kafka_options)
+    return start_landing(broker_stream(spark, options), registry, assignment,
+                         LandingSettings(lake=f"{lake.rstrip('/')}/{environment}"), checkpoint,
+                         trigger=f"{trigger_minutes} minutes")
+
+
 def run_until_drained(run: LandingRun, expected_rows: int, stop: bool = True) -> LandingRun:
     """Wait until the query has read ``expected_rows`` input rows, then stop it cleanly.
 
