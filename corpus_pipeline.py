@@ -23,9 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id; of repeated rows, one."""
+    """One document of each near-duplicate group: the one with the smallest id, null last; of repeated rows, one."""
     found = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
     kept = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
     keyed = docs.withColumn("_row", row_key(F.col("text")))
     chosen = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key")), "left_semi")

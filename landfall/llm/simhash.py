@@ -104,10 +104,12 @@ def linked_fingerprints(prints: DataFrame, radius: int, part: int = PART) -> Dat
 
 
 def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``fp`` and ``component_id`` for every row of ``docs``.
+    """``doc_id``, ``text_key``, ``fp``, ``component_id`` and ``root`` for every row of ``docs``.
 
     ``component_id`` is the smallest id in the group of linked documents, the
     document's own included; null ids count only where a group has no other.
+    ``root``, the smallest fingerprint of the group, is its own even where ids
+    are null or repeated and groups share a ``component_id``.
     Null and blank texts have fingerprint zero and are linked like any other.
     ``text_key`` tells rows with a repeated id apart. Only fingerprints and ids
     are shuffled, never texts.
@@ -120,5 +122,5 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     grouped = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
                .withColumn("root", F.coalesce("root", "fp")))
     smallest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
-    groups = grouped.join(smallest, "root").select("fp", "component_id")
-    return rows.join(groups, "fp").select("doc_id", "text_key", "fp", "component_id")
+    groups = grouped.join(smallest, "root").select("fp", "component_id", "root")
+    return rows.join(groups, "fp").select("doc_id", "text_key", "fp", "component_id", "root")
