@@ -8,7 +8,7 @@ with the number of columns, so after each block a hypothesis test drops the
 candidates that are very unlikely to beat the best ones so far. What is left is
 ranked by the exact cosine of the original vectors in double precision.
 
-Centroids are fitted on a bounded sample; every vector is indexed. Long lists are
+Centroids are fitted on a bounded sample of different vectors; every vector is indexed. Long lists are
 split into parts of bounded size, each scanned by its own task.
 """
 
@@ -56,10 +56,10 @@ class Index:
 
 
 def fitted(sample: np.ndarray, lists: int, seed: int = 3, rounds: int = 8) -> Index:
-    """Spherical k-means on a sample of vectors."""
+    """Spherical k-means on a sample of vectors, with no more lists than the sample has directions."""
     random = np.random.default_rng(seed)
     rotation = np.linalg.qr(random.normal(size=(sample.shape[1],) * 2))[0]
-    points = Index(rotation, np.empty(0)).placed(sample)
+    points = np.unique(Index(rotation, np.empty(0)).placed(sample).round(6), axis=0)
     centroids = points[random.permutation(len(points))[:lists]]
     for _ in range(rounds):
         own = (points @ centroids.T).argmax(1)
@@ -115,12 +115,16 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, pro
     spark = vectors.sparkSession
     empty = "query_id long, rank int, vec_id long, score double"
     rows = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding", F.coalesce(queries, F.lit(False)).alias("asks"))
-    common = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    common = (rows.groupBy(F.size("embedding").alias("n"))
+              .agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct(F.xxhash64("embedding")).alias("different"))
+              .orderBy(F.desc("count"), "n").first())
     if common is None:
         return spark.createDataFrame([], empty)
-    rows = rows.where(F.size("embedding") == common["n"]).distinct()
-    lists = int(min(MAX_LISTS, max(1, common["count"] // LIST_ROWS)))
-    sample = rows.orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toPandas()
+    rows = rows.where(F.size("embedding") == common["n"])
+    lists = int(min(MAX_LISTS, max(1, common["different"] // LIST_ROWS)))
+    # Copies share a hash, so one vector with many of them would crowd out all others.
+    sample = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).toPandas()
+    rows = rows.distinct()
     index = spark.sparkContext.broadcast(fitted(np.stack(sample["embedding"]), lists))
 
     def lists_of(count: int):

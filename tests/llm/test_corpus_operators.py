@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from conftest import words
 from pyspark.sql import functions as F
 
@@ -81,6 +82,26 @@ def test_neighbours_find_what_all_pairs_find(spark):
     assert len(got) == 300 and found >= 0.9 * 300
 
 
+def neighbour_recall(spark, points, step):
+    """Share of the five nearest other points, by score, that every ``step``-th point is given."""
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": pa.array(list(points), pa.list_(pa.float32()))})
+    got = neighbours.nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % step == 0).toPandas()
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    found = 0
+    for q in range(0, len(points), step):
+        fifth = np.sort(np.delete(unit @ unit[q], q))[-5]
+        found += (got["score"][got["query_id"] == q] >= fifth - 1e-9).sum()
+    return found / (5 * len(range(0, len(points), step)))
+
+
+def test_copies_of_one_vector_leave_the_other_lists_intact(spark):
+    points = np.random.default_rng(12).normal(size=(25_600, 8)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"id": np.arange(len(points)), "x": pa.array(list(points), pa.list_(pa.float32()))}))
+    # The vector that comes first by hash gets more copies than the sample for centroids has rows.
+    first = points[table.orderBy(F.xxhash64("x")).first()["id"]]
+    assert neighbour_recall(spark, np.concatenate([points, np.tile(first, (neighbours.SAMPLE_ROWS + 1, 1))]), 401) >= 0.9
+
+
 def test_classifier_learns_and_scores_odd_texts(spark, odd_texts):
     rng = random.Random(8)
     plain = [words(rng, 60) for _ in range(150)]
