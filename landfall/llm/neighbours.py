@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by cosine with adaptive dimension scans.
 
 Vectors are scaled to length one, rotated at random and dealt to lists by their
-nearest centroid. A query probes the lists whose centroids are nearest to it.
+nearest centroid. A query probes the lists whose centroids are nearest to it. How
+many it takes is measured: some queries are compared with every vector, and all
+queries probe as many lists as hold the wanted share of those true neighbours.
 Inside a list the distance is summed over blocks of columns. After a random
 rotation the part summed so far estimates the whole, with an error that shrinks
 with the number of columns, so after each block a hypothesis test drops the
@@ -14,11 +16,13 @@ split into parts of bounded size, each scanned by its own task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +34,9 @@ SAMPLE_ROWS = 16_384
 # Wanted length of a list, and the most lists.
 LIST_ROWS = 512
 MAX_LISTS = 1024
-PROBES = 24
+# Share of true neighbours whose lists are probed, and queries that it is measured on, at most.
+RECALL = 0.95
+TRIALS = 256
 PART_ROWS = 8192
 BLOCK = 8
 # Standard errors that a partial distance must exceed the bound by before a candidate is dropped.
@@ -55,6 +61,11 @@ class Index:
         return np.argpartition(-(placed @ self.centroids.T), count - 1, axis=1)[:, :count]
 
 
+def matrix(embedding: pa.Array) -> np.ndarray:
+    """One row per list; all have the same length."""
+    return embedding.flatten().to_numpy(zero_copy_only=False).reshape(len(embedding), -1)
+
+
 def fitted(sample: np.ndarray, lists: int, seed: int = 3, rounds: int = 8) -> Index:
     """Spherical k-means on a sample of vectors, with no more lists than the sample has directions."""
     random = np.random.default_rng(seed)
@@ -101,7 +112,44 @@ def usable(vector: Column) -> Column:
             & F.exists(vector, lambda x: x != 0))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, probes: int = PROBES) -> DataFrame:
+def probes_needed(kept: DataFrame, trials: pd.DataFrame, index: Broadcast[Index], wanted: int, recall: float) -> int:
+    """Lists to probe so that they hold ``recall`` of the true neighbours of the trial queries.
+
+    ``kept`` has ``vec_id``, ``embedding`` and ``list``, ``trials`` has ``query`` and ``vector``.
+    """
+    centroids = index.value.centroids
+    if len(centroids) == 1 or trials.empty:
+        return 1
+    turned = index.value.placed(np.stack(trials["vector"]))
+    shared = kept.sparkSession.sparkContext.broadcast((trials["query"].to_numpy(), turned))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, asked = shared.value
+        score, lists = np.full((len(ids), wanted), -np.inf, np.float32), np.zeros((len(ids), wanted), np.int32)
+        for batch in batches:
+            if not len(batch):
+                continue
+            cosines = asked @ index.value.placed(matrix(batch["embedding"])).T
+            cosines[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            score = np.hstack([score, cosines])
+            lists = np.hstack([lists, np.broadcast_to(batch["list"].to_numpy(), cosines.shape)])
+            best = np.argpartition(-score, wanted - 1, axis=1)[:, :wanted]
+            score, lists = np.take_along_axis(score, best, 1), np.take_along_axis(lists, best, 1)
+        trial, found = np.repeat(np.arange(len(ids), dtype=np.int32), wanted), np.isfinite(score.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (trial, score.ravel(), lists.ravel())],
+                                         ["trial", "score", "list"])
+
+    near = (kept.select("vec_id", "embedding", "list").mapInArrow(compared, "trial int, score float, list int")
+            .withColumn("_n", F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "list")))
+            .where(F.col("_n") <= wanted).select("trial", "list").toPandas())
+    if near.empty:
+        return 1
+    closeness = turned @ centroids.T
+    own = closeness[near["trial"], near["list"]]
+    return int(np.quantile((closeness[near["trial"]] >= own[:, None]).sum(1), recall, method="inverted_cdf"))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the nearest other vectors of every query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` marks the query
@@ -109,6 +157,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, pro
     not the most common one take no part, repeated rows count once, and an empty
     table gives an empty result.
 
+    The lists that are probed hold about ``recall`` of the true neighbours.
+
     Of many equal vectors only the ``wanted`` + 1 smallest ids can be anyone's
     neighbours, and equal queries share one search, so copies cost nothing.
     """
@@ -130,8 +180,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, pro
     def lists_of(count: int):
         @F.arrow_udf("array<int>")
         def column(embedding: pa.Array) -> pa.Array:
-            values = embedding.flatten().to_numpy(zero_copy_only=False).reshape(len(embedding), -1)
-            return pa.array(list(index.value.nearest(index.value.placed(values), count).astype(np.int32)), pa.list_(pa.int32()))
+            return pa.array(list(index.value.nearest(index.value.placed(matrix(embedding)), count).astype(np.int32)), pa.list_(pa.int32()))
 
         return column
 
@@ -142,12 +191,15 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, pro
     parts = kept.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
     parts = bounded_broadcast(parts)
     dealt = kept.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
-    asked = (rows.where("asks").groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("query"))
-             .withColumn("list", F.explode(lists_of(probes)("vector"))).join(parts, "list")
+    asked = rows.where("asks").groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("query"))
+    # Another hash order than that of the sample, whose vectors lie closer to their centroids than others do.
+    trials = asked.orderBy(F.xxhash64("vector", F.lit(1))).limit(TRIALS).toPandas()
+    probes = probes_needed(kept, trials, index, wanted, recall)
+    asked = (asked.withColumn("list", F.explode(lists_of(probes)("vector"))).join(parts, "list")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
 
     def scan(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        whose, found, scores = [], [], []
         if len(asked) and len(there):
             original = np.stack(there["embedding"])
             points, ids = index.value.placed(original), there["vec_id"].to_numpy()
@@ -156,8 +208,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, pro
                 near = survivors(turned, points, wanted + 1)
                 score = exact_cosines(vector, original[near])
                 best = np.lexsort((ids[near], -score))[:wanted + 1]
-                found.append(pd.DataFrame({"query": query, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "vec_id": [], "score": []})
+                whose.append(np.full(len(best), query))
+                found.append(ids[near][best])
+                scores.append(score[best])
+        return pd.DataFrame({"query": np.concatenate(whose), "vec_id": np.concatenate(found), "score": np.concatenate(scores)}
+                            if found else {"query": [], "vec_id": [], "score": []})
 
     hits = (asked.groupBy("list", "part").cogroup(dealt.groupBy("list", "part"))
             .applyInPandas(scan, "query long, vec_id long, score double"))

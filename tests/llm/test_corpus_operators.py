@@ -102,6 +102,11 @@ def test_copies_of_one_vector_leave_the_other_lists_intact(spark):
     assert neighbour_recall(spark, np.concatenate([points, np.tile(first, (neighbours.SAMPLE_ROWS + 1, 1))]), 401) >= 0.9
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    points = np.random.default_rng(13).normal(size=(51_200, 48)).astype(np.float32)
+    assert neighbour_recall(spark, points, 400) >= 0.9
+
+
 def test_classifier_learns_and_scores_odd_texts(spark, odd_texts):
     rng = random.Random(8)
     plain = [words(rng, 60) for _ in range(150)]
