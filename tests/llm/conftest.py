@@ -1,11 +1,7 @@
 import random
 
 import pytest
-
-
-def words(rng: random.Random, count: int) -> str:
-    """Made-up prose."""
-    return " ".join("".join(rng.choice("abdeiklmnorstu") for _ in range(rng.randint(2, 8))) for _ in range(count))
+from made_up import words
 
 
 @pytest.fixture(scope="session")

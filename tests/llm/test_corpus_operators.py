@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from conftest import words
+from made_up import words
 from pyspark.sql import functions as F
 
 from landfall.llm import byte_pairs, chat_trees, mixing, neighbours, shards, subword_classifier, toxicity

@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from conftest import words
+from made_up import words
 
 
 def test_every_near_duplicate_group_keeps_one_document(spark):

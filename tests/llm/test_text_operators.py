@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import tiktoken
-from conftest import words
+from made_up import words
 from pyspark.sql import functions as F
 
 from landfall.llm import byte_pairs, personal_data, quality_rules, simhash
