@@ -7,11 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd; required, no default."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -29,9 +24,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return os.path.join(data_dir(), "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_dir(), "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

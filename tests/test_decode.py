@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from helpers import norm
+from helpers import data_dir, norm
 from landfall.functions import avro
 from landfall.plans import decoding
 
@@ -39,8 +39,6 @@ def _expected_status(base):
 
 @pytest.mark.parametrize("base_name", ["sf0.01", "odd"])
 def test_payload_status(spark, base_name):
-    from conftest import data_dir
-
     base = f"{data_dir()}/{base_name}"
     got = {(r.topic, r.partition, r.offset): (r.schema_id, r.status)
            for r in decoding.payload_statuses(spark, base).collect()}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from helpers import duck, duck_rows, spark_rows
+from helpers import data_dir, duck, duck_rows, spark_rows
 from landfall.plans import commit_reports as cr
 from landfall.plans import log_reports as lr
 from landfall.plans import registry_reports as rr
@@ -43,8 +43,6 @@ CASES = [
 @pytest.mark.parametrize("base_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_sql(spark, job, sql, base_name):
-    from conftest import data_dir
-
     base = f"{data_dir()}/{base_name}"
     df = job(spark, base)
     cols, want = duck_rows(duck(base), sql)
