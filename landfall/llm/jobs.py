@@ -7,14 +7,17 @@ easy to compare. The operators' own results are richer.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import byte_pairs, chat_trees, mixing, neighbours, personal_data, quality_rules, shards, simhash, subword_classifier, toxicity
+from landfall.llm import (benchmark_passages, byte_pairs, chat_trees, hard_negatives, mixing, neighbours, personal_data, quality_rules,
+                          shards, simhash, subword_classifier, toxicity, vector_codes)
 from landfall.llm.text import row_key, words
 from landfall.operators.joins import bounded_broadcast
+from landfall.session import cut_lineage
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -151,3 +154,32 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, and the error of all embeddings with its label."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    found, books = vector_codes.compressed(vectors)
+    coded = cut_lineage(spark, found)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+                    "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    found = benchmark_passages.passages_found(F.col("text"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("found.passages", F.lit(0), lambda total, p: total + p["end"] - p["start"]).cast("long")
+    return (table(spark, folder, "documents").select("doc_id", found.alias("found"))
+            .select("doc_id", F.col("found.n_words").cast("long").alias("n_words"), hit.alias("n_hit"),
+                    F.size("found.items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+                    F.col("found.longest").alias("longest_match")))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh has a wrong label, as noise to mine under."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
