@@ -1,4 +1,4 @@
-"""Column-level functions: time partition values, wire header fields, Avro codec."""
+"""Column-level functions: time partition values, wire header fields, Avro decoding."""
 
 from landfall.functions.timecols import (
     client_date,

@@ -13,22 +13,22 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from landfall.functions import avro
-from landfall.functions import wire
+from landfall.functions import avro_columns, avro_schemas, wire
 from landfall.operators.joins import bounded_broadcast
 from landfall.operators.records import assign_partitions, distinct_records
 from landfall.operators.schemas import subject_for
 
-# Ship the codec with the UDFs by value, so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(avro)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Ship the decoder with the UDFs by value, so workers need not have the package installed.
+for _module in (avro_columns, avro_schemas, wire, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
 
 STATUSES = ("tombstone", "bad_frame", "unknown_schema", "corrupt", "ok")
 
@@ -54,6 +54,10 @@ class RegistrySnapshot:
         """Collect the registry table; it holds one row per subject version."""
         return cls.from_rows(registry.select("subject", "version", "schema_id", "schema").collect())
 
+    def parsed(self) -> dict[int, avro_schemas.Schema]:
+        """Every schema by its id."""
+        return {number: avro_schemas.parse_schema(text) for number, text in self.by_id.items()}
+
     def reader(self, topic: str, version: int | None = None) -> str | None:
         """Schema text of ``version`` (default: the newest) of the topic's value subject."""
         versions = self.versions.get(subject_for(topic))
@@ -77,100 +81,64 @@ class RegistrySnapshot:
         return RegistrySnapshot(by_id, versions)
 
 
-def _frame_parts(value: bytes | None, by_id: dict[int, str]):
-    """(status, schema_id, datum) of a framed value, before decoding the datum."""
-    if value is None:
-        return "tombstone", None, None
-    if len(value) < 5 or value[0] != 0:
-        return "bad_frame", None, None
-    sid = int.from_bytes(value[1:5], "big")
-    if sid not in by_id:
-        return "unknown_schema", sid, None
-    return None, sid, value[5:]
-
-
 def payload_type(snapshot: RegistrySnapshot, topic: str, version: int | None = None) -> T.StructType:
     """Spark struct type of the topic's payload under its reader schema."""
     reader = snapshot.reader(topic, version)
     if reader is None:
         raise ValueError(f"no schema registered for topic {topic!r}")
-    return avro.struct_type(reader)
+    return avro_schemas.struct_type(reader)
 
 
-def decode_column(value: Column | str, snapshot: RegistrySnapshot, topic: str,
+def decoded_value(value: Column | str, snapshot: RegistrySnapshot, topic: str,
                   version: int | None = None, latest_only: bool = False) -> Column:
-    """The decoded payload struct of a framed value; NULL when it cannot be decoded.
+    """Struct of ``status`` and ``payload`` of a framed value; the payload is NULL unless the status is ``ok``.
 
     By default each datum is read with the writer schema its header id names and
     resolved to the reader (``version``, default newest). With ``latest_only``
     the header is skipped unchecked and the datum is read as the reader schema
     itself, with no resolution.
     """
-    reader = snapshot.reader(topic, version)
-    if reader is None:
+    text = snapshot.reader(topic, version)
+    if text is None:
         raise ValueError(f"no schema registered for topic {topic!r}")
-    spark_type = avro.struct_type(reader)
-    arrow_type = to_arrow_type(spark_type)
-    by_id = dict(snapshot.by_id)
-
-    def decode_values(values: pa.Array) -> pa.Array:
-        decoders: dict = {}
-        out = []
-        append = out.append
-        for v in values.to_pylist():
-            try:
-                if latest_only:
-                    if v is None:
-                        append(None)
-                        continue
-                    dec = decoders.get(None)
-                    if dec is None:
-                        dec = decoders[None] = avro.compile_decoder(reader)
-                    append(dec(v[5:]))
-                    continue
-                status, sid, datum = _frame_parts(v, by_id)
-                if status is not None:
-                    append(None)
-                    continue
-                dec = decoders.get(sid)
-                if dec is None:
-                    dec = decoders[sid] = avro.compile_decoder(by_id[sid], reader)
-                append(dec(datum))
-            except avro.AvroDecodeError:
-                append(None)
-        return pa.array(out, type=arrow_type)
-
-    udf = F.arrow_udf(decode_values, spark_type)
-    return udf(F.col(value) if isinstance(value, str) else value)
-
-
-def status_column(topic: Column | str, value: Column | str, snapshot: RegistrySnapshot) -> Column:
-    """Payload status of every record: tombstone, bad_frame, unknown_schema, corrupt or ok."""
-    by_id = dict(snapshot.by_id)
-    readers = {s[: -len("-value")]: vs[max(vs)][1]
+    reader = avro_schemas.parse_schema(text)
+    writers = reader if latest_only else snapshot.parsed()
+
+    def decode(values: pa.Array) -> pa.Array:
+        status, payload = avro_columns.decoded(values, writers, reader)
+        return pa.StructArray.from_arrays([pa.array(status, pa.string()), payload], ["status", "payload"])
+
+    kind = T.StructType([T.StructField("status", T.StringType()), T.StructField("payload", avro_schemas.struct_type(text))])
+    # Filters on decoded fields must not make Spark decode a second time.
+    return F.arrow_udf(decode, kind).asNondeterministic()(F.col(value) if isinstance(value, str) else value)
+
+
+def decoded_event(topic: Column | str, value: Column | str, snapshot: RegistrySnapshot, text_field: str | None = None) -> Column:
+    """Struct of ``status`` and ``text`` of the values of all topics, each read with its topic's newest schema.
+
+    ``text`` is the payload's field ``text_field``, NULL where the payload does
+    not decode or has no such field. Topics without a schema are read as written.
+    """
+    writers = snapshot.parsed()
+    readers = {s.removesuffix("-value"): avro_schemas.parse_schema(vs[max(vs)][1])
                for s, vs in snapshot.versions.items() if s.endswith("-value") and vs}
 
-    def classify(topics: pa.Array, values: pa.Array) -> pa.Array:
-        decoders: dict = {}
-        out = []
-        for t, v in zip(topics.to_pylist(), values.to_pylist()):
-            status, sid, datum = _frame_parts(v, by_id)
-            if status is None:
-                key = (sid, t)
-                dec = decoders.get(key)
-                if dec is None:
-                    dec = decoders[key] = avro.compile_decoder(by_id[sid], readers.get(t))
-                try:
-                    dec(datum)
-                    status = "ok"
-                except avro.AvroDecodeError:
-                    status = "corrupt"
-            out.append(status)
-        return pa.array(out, type=pa.string())
-
-    udf = F.arrow_udf(classify, T.StringType())
-    col = lambda c: F.col(c) if isinstance(c, str) else c
-    return udf(col(topic), col(value))
+    def decode(topics: pa.Array, values: pa.Array) -> pa.Array:
+        topics = topics.dictionary_encode()
+        number = topics.indices.to_numpy(zero_copy_only=False)
+        statuses, texts, places = [], [], []
+        for i, name in enumerate(topics.dictionary.to_pylist()):
+            places.append(np.flatnonzero(number == i))
+            reader = readers.get(name)
+            status, payload = avro_columns.decoded(values.take(pa.array(places[-1])), writers, reader)
+            statuses.append(pa.array(status, pa.string()))
+            known = reader is not None and text_field in [f.name for f in reader.fields]
+            texts.append(pc.struct_field(payload, text_field).cast(pa.string()) if known else pa.nulls(len(status), pa.string()))
+        columns = [avro_columns.placed(pieces, places, len(values), pa.string()) for pieces in (statuses, texts)]
+        return pa.StructArray.from_arrays(columns, ["status", "text"])
+
+    udf = F.arrow_udf(decode, "status string, text string").asNondeterministic()
+    return udf(*(F.col(c) if isinstance(c, str) else c for c in (topic, value)))
 
 
 def avro_decode(records: DataFrame, snapshot: RegistrySnapshot, topic: str,
@@ -178,7 +146,7 @@ def avro_decode(records: DataFrame, snapshot: RegistrySnapshot, topic: str,
     """Distinct records of one topic with their decoded payload as ``raw_data``."""
     rows = distinct_records(records.where(F.col("topic") == F.lit(topic)))
     return rows.select("topic", "partition", "offset",
-                       decode_column("value", snapshot, topic, version, latest_only).alias("raw_data"))
+                       decoded_value("value", snapshot, topic, version, latest_only)["payload"].alias("raw_data"))
 
 
 def flatten_payload(decoded: DataFrame, payload_fields: list[str]) -> DataFrame:
@@ -191,7 +159,7 @@ def flatten_payload(decoded: DataFrame, payload_fields: list[str]) -> DataFrame:
 def with_payload_status(records: DataFrame, snapshot: RegistrySnapshot) -> DataFrame:
     """Add ``schema_id`` (header id) and ``status`` to every record."""
     return records.withColumn("schema_id", wire.schema_id("value")) \
-        .withColumn("status", status_column("topic", "value", snapshot))
+        .withColumn("status", decoded_event("topic", "value", snapshot)["status"])
 
 
 def permissive_status(records: DataFrame, snapshot: RegistrySnapshot) -> DataFrame:
@@ -228,38 +196,3 @@ def schema_version_mix(records: DataFrame, assignment: DataFrame, registry: Data
         F.col("version").alias("writer_version")))
     return (framed.join(versions, ["topic", "schema_id"])
             .groupBy("topic", "dt", "writer_version").agg(F.count("*").alias("records")))
-
-
-def payload_text_field(topic: Column | str, value: Column | str, snapshot: RegistrySnapshot,
-                       field_name: str) -> Column:
-    """One text field of every record's payload, decoded with its topic's newest reader.
-
-    Decodes all topics in one pass (one scan, one UDF); NULL when the payload
-    does not decode or the reader has no such field.
-    """
-    by_id = dict(snapshot.by_id)
-    readers = {s[: -len("-value")]: vs[max(vs)][1]
-               for s, vs in snapshot.versions.items() if s.endswith("-value") and vs}
-    has_field = {t: field_name in avro.top_level_fields(r) for t, r in readers.items()}
-
-    def extract(topics: pa.Array, values: pa.Array) -> pa.Array:
-        decoders: dict = {}
-        out = []
-        for t, v in zip(topics.to_pylist(), values.to_pylist()):
-            status, sid, datum = _frame_parts(v, by_id)
-            if status is not None or not has_field.get(t):
-                out.append(None)
-                continue
-            key = (sid, t)
-            dec = decoders.get(key)
-            if dec is None:
-                dec = decoders[key] = avro.compile_decoder(by_id[sid], readers[t])
-            try:
-                out.append(dec(datum).get(field_name))
-            except avro.AvroDecodeError:
-                out.append(None)
-        return pa.array(out, type=pa.string())
-
-    udf = F.arrow_udf(extract, T.StringType())
-    col = lambda c: F.col(c) if isinstance(c, str) else c
-    return udf(col(topic), col(value))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions import avro
+from landfall.functions import avro_schemas
 from landfall.sinks.topic_table import BATCH_COLUMN
 
 SUBJECT_SUFFIX = "-value"
@@ -32,7 +32,7 @@ def latest_schema(registry: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _field_names(schemas: pd.Series) -> pd.Series:
-    return schemas.map(avro.top_level_fields)
+    return schemas.map(avro_schemas.top_level_fields)
 
 
 def payload_name_collisions(registry: DataFrame, event_time_field: str = EVENT_TIME_FIELD) -> DataFrame:
@@ -54,7 +54,7 @@ class SchemaCollisionError(ValueError):
 
 def check_landable(reader_schema: str, topic: str, event_time_field: str = EVENT_TIME_FIELD) -> None:
     """Raise a clear error before landing a payload whose fields clash with landed columns."""
-    names = avro.top_level_fields(reader_schema)
+    names = avro_schemas.top_level_fields(reader_schema)
     clash = [n for n in names if n.lower() in {*LANDED_COLUMNS, BATCH_COLUMN}]
     if clash:
         raise SchemaCollisionError(
@@ -63,7 +63,7 @@ def check_landable(reader_schema: str, topic: str, event_time_field: str = EVENT
 
 @F.pandas_udf(T.StringType())
 def _first_incompatible(previous: pd.Series, current: pd.Series) -> pd.Series:
-    return pd.Series([avro.first_incompatible_field(p, c) for p, c in zip(previous, current)],
+    return pd.Series([avro_schemas.first_incompatible_field(p, c) for p, c in zip(previous, current)],
                      dtype=object)
 
 

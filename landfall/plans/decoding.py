@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions import avro
+from landfall.functions import avro_schemas
 from landfall.functions.timecols import ingest_date
 from landfall.operators import decode, offsets, profile
 from landfall.operators.decode import RegistrySnapshot
 from landfall.operators.records import assign_partitions, distinct_records
+from landfall.operators.schemas import EVENT_TIME_FIELD
 from landfall.plans.transform import ingest_transform, with_time_columns
 from landfall.sources.tables import read_assignment, read_envelope, read_registry, table_path
 
@@ -50,8 +51,8 @@ def flattened_signups(spark: SparkSession, base: str, topic: str = "user.signup"
     records, registry = _inputs(spark, base)
     snapshot = RegistrySnapshot.load(registry)
     rows = distinct_records(records.where(F.col("topic") == topic))
-    fields = avro.top_level_fields(snapshot.reader(topic))
-    decoded = rows.withColumn("raw_data", decode.decode_column("value", snapshot, topic))
+    fields = avro_schemas.top_level_fields(snapshot.reader(topic))
+    decoded = rows.withColumn("raw_data", decode.decoded_value("value", snapshot, topic)["payload"])
     return decode.flatten_payload(decoded, fields)
 
 
@@ -105,8 +106,7 @@ def landed_records(spark: SparkSession, base: str) -> DataFrame:
     snapshot = RegistrySnapshot.load(registry)
     rows = distinct_records(assign_partitions(records, _assignment(spark, base)))
     out = rows.select("topic", "partition", "offset",
-                      decode.payload_text_field("topic", "value", snapshot,
-                                                "extract_client_timestamp").alias("extract_client_timestamp"),
+                      decode.decoded_event("topic", "value", snapshot, EVENT_TIME_FIELD)["text"].alias(EVENT_TIME_FIELD),
                       F.col("timestamp").alias("kafka_ingest_time"))
     return with_time_columns(out).select(*LANDED_COLUMNS)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import avro
+from landfall.functions import avro_schemas
 from landfall.functions.timecols import client_date, client_timestamp, ingest_date, ingest_hour, minute_bucket
-from landfall.operators.decode import RegistrySnapshot, decode_column
+from landfall.operators.decode import RegistrySnapshot, decoded_value
 from landfall.operators.records import distinct_records
 from landfall.operators.schemas import EVENT_TIME_FIELD, check_landable
 
@@ -47,8 +47,8 @@ def ingest_transform(records: DataFrame, snapshot: RegistrySnapshot, topic: str,
     fields: list[str] = []
     if reader is not None:
         check_landable(reader, topic)
-        fields = avro.top_level_fields(reader)
-        rows = rows.withColumn("_payload", decode_column("value", snapshot, topic, reader_version))
+        fields = avro_schemas.top_level_fields(reader)
+        rows = rows.withColumn("_payload", decoded_value("value", snapshot, topic, reader_version)["payload"])
     payload = [F.col("_payload").getField(f).alias(f) for f in fields]
     out = rows.select("topic", "partition", "offset", *payload,
                       F.col("timestamp").alias("kafka_ingest_time"))

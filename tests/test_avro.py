@@ -1,10 +1,12 @@
 import json
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landfall.functions import avro
+from avro_datums import Damaged, decoder, encode_datum, plain_value
+from landfall.functions import avro_columns, avro_schemas
 
 V1 = json.dumps({"type": "record", "name": "Event", "fields": [
     {"name": "event_id", "type": "long"},
@@ -26,54 +28,54 @@ GOLDEN_V2 = bytes.fromhex("025c00000000000029400226323032342d30312d30315430303a3
 
 
 def test_golden_datums_decode():
-    assert avro.compile_decoder(V1)(GOLDEN_V1) == {
+    assert decoder(V1)(GOLDEN_V1) == {
         "event_id": 1, "user_id": 46, "amount": 12.5, "extract_client_timestamp": "2024-01-01T00:03:52"}
-    assert avro.compile_decoder(V1)(GOLDEN_V1_NULL) == {
+    assert decoder(V1)(GOLDEN_V1_NULL) == {
         "event_id": -2, "user_id": 150, "amount": 0.0, "extract_client_timestamp": None}
-    assert avro.compile_decoder(V2)(GOLDEN_V2)["channel"] == "app"
+    assert decoder(V2)(GOLDEN_V2)["channel"] == "app"
 
 
 def test_encoder_matches_golden_bytes():
     value = {"event_id": 1, "user_id": 46, "amount": 12.5, "extract_client_timestamp": "2024-01-01T00:03:52"}
-    assert avro.encode_datum(V1, value) == GOLDEN_V1
-    assert avro.encode_datum(V2, dict(value, channel="app")) == GOLDEN_V2
+    assert encode_datum(V1, value) == GOLDEN_V1
+    assert encode_datum(V2, dict(value, channel="app")) == GOLDEN_V2
 
 
 def test_writer_resolved_to_newer_reader_takes_default():
-    assert avro.compile_decoder(V1, V2)(GOLDEN_V1)["channel"] == "web"
+    assert decoder(V1, V2)(GOLDEN_V1)["channel"] == "web"
 
 
 def test_reading_old_datum_as_newer_schema_fails():
-    with pytest.raises(avro.AvroDecodeError):
-        avro.compile_decoder(V2)(GOLDEN_V1)
+    with pytest.raises(Damaged):
+        decoder(V2)(GOLDEN_V1)
 
 
 def test_reordered_fields_match_by_name_only_when_resolved():
-    assert avro.compile_decoder(V1, REORDERED)(GOLDEN_V1)["event_id"] == 1
-    wrong = avro.compile_decoder(REORDERED)(GOLDEN_V1)
+    assert decoder(V1, REORDERED)(GOLDEN_V1)["event_id"] == 1
+    wrong = decoder(REORDERED)(GOLDEN_V1)
     assert (wrong["event_id"], wrong["user_id"]) == (46, 1)
 
 
 def test_truncated_and_trailing_bytes():
-    with pytest.raises(avro.AvroDecodeError):
-        avro.compile_decoder(V1)(GOLDEN_V1[:3])
-    assert avro.compile_decoder(V1)(GOLDEN_V1 + b"\x00\x01")["user_id"] == 46
+    with pytest.raises(Damaged):
+        decoder(V1)(GOLDEN_V1[:3])
+    assert decoder(V1)(GOLDEN_V1 + b"\x00\x01")["user_id"] == 46
 
 
 def test_union_branch_out_of_range_and_negative_length():
     bad_union = GOLDEN_V1[:10] + b"\x04"
-    with pytest.raises(avro.AvroDecodeError):
-        avro.compile_decoder(V1)(bad_union)
+    with pytest.raises(Damaged):
+        decoder(V1)(bad_union)
     s = json.dumps({"type": "record", "name": "S", "fields": [{"name": "s", "type": "string"}]})
-    with pytest.raises(avro.AvroDecodeError):
-        avro.compile_decoder(s)(b"\x01abc")
+    with pytest.raises(Damaged):
+        decoder(s)(b"\x01abc")
 
 
 def test_missing_required_field_is_an_error():
     extra = json.dumps({"type": "record", "name": "Event", "fields": json.loads(V1)["fields"] + [
         {"name": "required", "type": "int"}]})
-    with pytest.raises(avro.AvroDecodeError):
-        avro.compile_decoder(V1, extra)(GOLDEN_V1)
+    with pytest.raises(Damaged):
+        decoder(V1, extra)(GOLDEN_V1)
 
 
 def test_enum_array_map_and_promotion():
@@ -91,7 +93,7 @@ def test_enum_array_map_and_promotion():
         {"name": "n", "type": "double"}]})
     value = {"c": "USD", "lines": [{"sku": "a", "qty": 2}, {"sku": "é", "qty": -1}],
              "attrs": {"k": "v"}, "n": 7}
-    out = avro.compile_decoder(w, r)(avro.encode_datum(w, value))
+    out = decoder(w, r)(encode_datum(w, value))
     assert out == {"c": "USD", "lines": value["lines"], "attrs": [("k", "v")], "n": 7.0}
     assert isinstance(out["n"], float)
 
@@ -99,24 +101,24 @@ def test_enum_array_map_and_promotion():
 def test_enum_index_out_of_range():
     w = json.dumps({"type": "record", "name": "O", "fields": [
         {"name": "c", "type": {"type": "enum", "name": "C", "symbols": ["EUR", "USD"]}}]})
-    with pytest.raises(avro.AvroDecodeError):
-        avro.compile_decoder(w)(b"\x06")
+    with pytest.raises(Damaged):
+        decoder(w)(b"\x06")
 
 
 def test_spark_types():
-    t = avro.struct_type(V2)
+    t = avro_schemas.struct_type(V2)
     assert [f.name for f in t.fields] == ["event_id", "user_id", "amount", "extract_client_timestamp", "channel"]
     assert t["extract_client_timestamp"].dataType.simpleString() == "string"
 
 
 def test_compatibility_rules():
-    assert avro.first_incompatible_field(V1, V2) is None
+    assert avro_schemas.first_incompatible_field(V1, V2) is None
     no_default = json.dumps({"type": "record", "name": "Event", "fields": json.loads(V1)["fields"] + [
         {"name": "channel", "type": "string"}]})
-    assert avro.first_incompatible_field(V1, no_default) == "channel"
+    assert avro_schemas.first_incompatible_field(V1, no_default) == "channel"
     narrowed = json.dumps({"type": "record", "name": "Event", "fields": [
         {"name": "event_id", "type": "int"}]})
-    assert avro.first_incompatible_field(V1, narrowed) == "event_id"
+    assert avro_schemas.first_incompatible_field(V1, narrowed) == "event_id"
 
 
 @settings(max_examples=200, deadline=None)
@@ -125,13 +127,59 @@ def test_compatibility_rules():
 def test_round_trip(event_id, user_id, amount, ts, channel):
     value = {"event_id": event_id, "user_id": user_id, "amount": amount,
              "extract_client_timestamp": ts, "channel": channel}
-    assert avro.compile_decoder(V2)(avro.encode_datum(V2, value)) == value
+    assert decoder(V2)(encode_datum(V2, value)) == value
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.binary(max_size=64))
 def test_random_bytes_never_crash(data):
     try:
-        avro.compile_decoder(V2)(data)
-    except avro.AvroDecodeError:
+        decoder(V2)(data)
+    except Damaged:
         pass
+
+
+NESTED = json.dumps({"type": "record", "name": "N", "fields": [
+    {"name": "a", "type": {"type": "array", "items": {"type": "record", "name": "I", "fields": [
+        {"name": "t", "type": ["null", "string"]}, {"name": "m", "type": {"type": "map", "values": "long"}}]}}},
+    {"name": "e", "type": {"type": "enum", "name": "E", "symbols": ["X", "Y"]}},
+    {"name": "b", "type": "boolean"}]})
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(
+    st.lists(st.tuples(st.one_of(st.none(), st.text(max_size=4)), st.dictionaries(st.text(max_size=2), st.integers(-9, 1 << 40), max_size=3)),
+             max_size=4), st.sampled_from("XY"), st.booleans(), st.integers(0, 60), st.integers(0, 3)), max_size=8), st.integers(0, 2))
+def test_damaged_datums_leave_others_alone(rows, skipped):
+    schema = avro_schemas.parse_schema(NESTED)
+    data, want = [], []
+    for items, symbol, flag, cut, damage in rows:
+        datum = encode_datum(NESTED, {"a": [{"t": t, "m": m} for t, m in items], "e": symbol, "b": flag})
+        datum = datum[:cut] if damage == 0 else datum
+        data.append(None if damage == 1 else b"\x00\x00\x00\x00\x07" + datum)
+        try:
+            want.append(("tombstone", None) if damage == 1 else ("ok", plain_value(schema, datum, 0)[0]))
+        except IndexError:
+            want.append(("corrupt", None))
+    values = pa.array(data, pa.binary()).slice(skipped)
+    status, payload = avro_columns.decoded(values, {7: schema}, schema)
+    assert list(zip(status.tolist(), payload.to_pylist(), strict=True)) == want[skipped:]
+
+
+def test_lists_of_values_without_bytes():
+    schema = json.dumps({"type": "record", "name": "Z", "fields": [{"name": "z", "type": {"type": "array", "items": "null"}}]})
+    assert decoder(schema)(b"\x06\x04\x00") == {"z": [None] * 5}
+    assert len(decoder(schema)(b"\x80\x80\x80\x14\x00")["z"]) == 20 << 20
+    with pytest.raises(Damaged):
+        decoder(schema)(b"\x80\x80\x80\x80\x80\x80\x14\x00")
+
+
+def test_logical_types_and_unions_of_several_types():
+    schema = json.dumps({"type": "record", "name": "L", "fields": [
+        {"name": "day", "type": {"type": "int", "logicalType": "date"}},
+        {"name": "at", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+        {"name": "price", "type": {"type": "bytes", "logicalType": "decimal", "precision": 6, "scale": 2}},
+        {"name": "any", "type": ["null", "string", "long"]}]})
+    got = decoder(schema)(encode_datum(schema, {"day": 1, "at": 1500, "price": b"\x04\xd2", "any": "x"}))
+    assert str(got["day"]) == "1970-01-02" and got["at"].timestamp() == 1.5 and str(got["price"]) == "12.34"
+    assert got["any"] == {"member0": "x", "member1": None}

@@ -1,21 +1,22 @@
 """Decoding jobs against a direct, per-record reading of the same bytes."""
 
+import json
+from datetime import datetime, timezone
+
 import duckdb
 import pytest
 
+from avro_datums import encode_datum, plain_value
 from helpers import data_dir, norm
-from landfall.functions import avro
+from landfall.functions.avro_schemas import parse_schema
 from landfall.plans import decoding
+from landfall.sources.tables import ENVELOPE_SCHEMA
 
 
 def _expected_status(base):
     con = duckdb.connect()
     reg = con.execute(f"SELECT subject, version, schema_id, schema FROM '{base}/schema_registry.parquet'").fetchall()
-    by_id = {r[2]: r[3] for r in reg}
-    newest = {}
-    for subject, version, _, schema in reg:
-        if subject not in newest or newest[subject][0] < version:
-            newest[subject] = (version, schema)
+    by_id = {r[2]: parse_schema(r[3]) for r in reg}
     rows = con.execute(f"SELECT DISTINCT topic, \"partition\", \"offset\", value FROM '{base}/broker_records.parquet'").fetchall()
     out = {}
     for topic, part, off, value in rows:
@@ -27,11 +28,10 @@ def _expected_status(base):
         elif sid not in by_id:
             status = "unknown_schema"
         else:
-            reader = newest.get(topic + "-value", (None, None))[1]
             try:
-                avro.compile_decoder(by_id[sid], reader)(value[5:])
+                plain_value(by_id[sid], value[5:], 0)
                 status = "ok"
-            except avro.AvroDecodeError:
+            except IndexError:
                 status = "corrupt"
         out[(topic, part, off)] = (sid, status)
     return out
@@ -74,3 +74,29 @@ def test_landed_records_event_time_matches_full_decode(spark, sf001):
         "topic", "partition", "offset", "extract_client_timestamp", "client_timestamp").collect()}
     common = full.keys() & landed.keys()
     assert common and all(full[k] == landed[k] for k in common)
+
+
+def test_one_decoding_step_for_rows_filtered_on_payload_fields(spark, sf001):
+    for job in (decoding.deduplicated_pageviews, decoding.device_date_mismatches, decoding.quarantined_records, decoding.device_lag_quantiles):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1, job.__name__
+
+
+def test_flattened_payload_keeps_names_order_and_nesting(spark, tmp_path):
+    # Made up for the test: one order with nested lines, one tombstone.
+    schema = json.dumps({"type": "record", "name": "Order", "fields": [
+        {"name": "order_id", "type": "long"}, {"name": "note", "type": ["null", "string"], "default": None},
+        {"name": "lines", "type": {"type": "array", "items": {"type": "record", "name": "Line", "fields": [
+            {"name": "sku", "type": "string"}, {"name": "size", "type": {"type": "record", "name": "Size", "fields": [
+                {"name": "mm", "type": "int"}]}}]}}}]})
+    order = {"order_id": 7, "note": None, "lines": [{"sku": "a", "size": {"mm": 3}}, {"sku": "b", "size": {"mm": -1}}]}
+    framed = b"\x00\x00\x00\x00\x05" + encode_datum(schema, order)
+    at = datetime(2026, 5, 10, tzinfo=timezone.utc)
+    log = spark.createDataFrame([(None, framed, "order", 0, 1, at, 0), (None, None, "order", 0, 2, at, 0)], ENVELOPE_SCHEMA)
+    registry = spark.createDataFrame([("order-value", 1, 5, schema)], "subject string, version int, schema_id int, schema string")
+    log.write.parquet(f"{tmp_path}/broker_records.parquet")
+    registry.write.parquet(f"{tmp_path}/schema_registry.parquet")
+    got = decoding.flattened_signups(spark, str(tmp_path), "order").orderBy("offset")
+    assert got.columns == ["topic", "partition", "offset", "order_id", "note", "lines", "kafka_ingest_time"]
+    first, second = (r.asDict(True) for r in got.collect())
+    assert {k: first[k] for k in order} == order and second["offset"] == 2 and all(second[k] is None for k in order)

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.functions import avro
+from avro_datums import encode_datum
 from landfall.operators.decode import RegistrySnapshot
 from landfall.plans.landing import LandingSettings, land_batch
 from landfall.plans.transform import ingest_transform
@@ -24,7 +24,7 @@ V2 = json.dumps({"type": "record", "name": "Ping", "fields": json.loads(V1)["fie
 
 
 def _frame(schema_id, schema, value):
-    return b"\x00" + schema_id.to_bytes(4, "big") + avro.encode_datum(schema, value)
+    return b"\x00" + schema_id.to_bytes(4, "big") + encode_datum(schema, value)
 
 
 def _log(spark):
