@@ -30,7 +30,8 @@ from landfall.operators.schemas import subject_for
 for _module in (avro_columns, avro_schemas, wire, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
-STATUSES = ("tombstone", "bad_frame", "unknown_schema", "corrupt", "ok")
+# Payload statuses that mean an error; the others are tombstone and ok.
+ERROR_STATUSES = ("bad_frame", "unknown_schema", "corrupt")
 
 
 @dataclass(frozen=True)
@@ -171,7 +172,7 @@ def permissive_status(records: DataFrame, snapshot: RegistrySnapshot) -> DataFra
 def decode_errors(records: DataFrame, assignment: DataFrame, snapshot: RegistrySnapshot) -> DataFrame:
     """Assigned records whose payload cannot be decoded, with their original bytes."""
     rows = with_payload_status(distinct_records(assign_partitions(records, assignment)), snapshot)
-    return (rows.where(F.col("status").isin("bad_frame", "unknown_schema", "corrupt"))
+    return (rows.where(F.col("status").isin(*ERROR_STATUSES))
             .select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ingest_time"),
                     "schema_id", "status", F.col("value").alias("original_data")))
 

@@ -200,37 +200,3 @@ def start_latest(present: DataFrame, arriving: DataFrame) -> DataFrame:
     return (arriving.join(starts, PARTITION_KEY, "left")
             .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
             .drop("_start"))
-
-
-def with_backlog_batch(records: DataFrame, cap: int) -> DataFrame:
-    """Add ``batch_id``: the backlog cut in (topic, partition, offset) order into runs of ``cap``.
-
-    ``records`` must hold one row per (topic, partition, offset). The running
-    total over partitions is a window over one row per topic-partition.
-    """
-    ranked = with_offset_rank(records)
-    sizes = ranked.groupBy(*PARTITION_KEY).agg(F.max("partition_records").alias("_n"))
-    ordered = Window.orderBy(*PARTITION_KEY)
-    sizes = bounded_broadcast(sizes.select(
-        *PARTITION_KEY,
-        F.coalesce(F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before")))
-    return (ranked.join(sizes, PARTITION_KEY)
-            .withColumn("batch_id", F.floor((F.col("_before") + F.col("offset_rank")) / F.lit(cap))
-                        .cast("bigint"))
-            .drop("_before", "offset_rank", "partition_records"))
-
-
-def plan_rate_limited_batches(records: DataFrame, assignment: DataFrame, cap: int) -> DataFrame:
-    """Offset ranges per micro-batch when each batch may read at most ``cap`` records.
-
-    Partitions drain in (topic, partition, offset) order: a batch takes the next
-    ``cap`` records of the backlog, so every batch but the last is full and each
-    partition is read in consecutive, non-overlapping offset ranges. One row per
-    (batch_id, topic, partition) that reads records.
-    """
-    return (with_backlog_batch(start_earliest(records, assignment), cap)
-            .groupBy("batch_id", *PARTITION_KEY)
-            .agg(F.min("offset").alias("first_offset"),
-                 F.max("offset").alias("last_offset"),
-                 F.count("*").alias("records")))

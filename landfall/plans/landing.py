@@ -1,9 +1,10 @@
 """One landing batch: every assigned topic decoded and appended to its table.
 
 The same function serves the stream (called from ``foreachBatch``) and batch
-re-landing. For each assigned topic, in turn, it appends the topic's rows as
-one replay-safe batch, records a commit and writes one monitoring row, empty
-topics included. Records already landed by earlier batches of the same run
+re-landing. For each assigned topic, all at the same time, it appends the topic's
+rows as one replay-safe batch, records a commit and writes one monitoring row,
+empty topics included. Records that cannot be decoded land without payload, and
+their bytes go to the error table. Records already landed by earlier batches of the same run
 (verbatim copies delivered again) are skipped; the per-partition positions each
 commit records tell which records can be copies.
 """
@@ -11,11 +12,13 @@ commit records tell which records can be copies.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Callable
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +29,28 @@ from landfall.operators.records import assign_partitions, distinct_records
 from landfall.operators.schemas import EVENT_TIME_FIELD, check_landable
 from landfall.plans.transform import ingest_transform
 from landfall.sinks import monitoring
-from landfall.sinks.topic_table import CommitInfo, append_batch, read_commits, read_table
+from landfall.sinks.errors import append_errors
+from landfall.sinks.topic_table import CommitInfo, append_batch, read_table, table_state
 
 POSITIONS_PARAMETER = "endOffsets"
 STARTED_PARAMETER = "processStartTime"
+# Topics whose Spark jobs run at the same time.
+CONCURRENT_TOPICS = 16
 
 
 @dataclass
 class LandingSettings:
     """Where and how the landing job writes.
 
-    ``lake`` holds ``data/<topic>`` tables and ``monitoring/spark``.
+    ``lake`` holds ``data/<topic>`` tables, ``monitoring/spark`` and, under the
+    name of the ``job``, ``exception_case``.
     """
 
     lake: str
     bucket_minutes: int = 30
     num_files: int = 5
     event_time_field: str = EVENT_TIME_FIELD
+    job: str = "landing"
 
     def table(self, topic: str) -> str:
         return f"{self.lake.rstrip('/')}/data/{topic}"
@@ -53,17 +61,6 @@ def batch_key(run_id: str, batch_id: int) -> str:
     return f"{run_id}-{int(batch_id):012d}"
 
 
-def _previous_positions(spark, table: str, key: str) -> dict[str, int]:
-    """Per-partition highest landed offset after the run's batches before ``key``."""
-    run = key.rsplit("-", 1)[0]
-    rows = (read_commits(spark, table)
-            .where(F.col("batch").startswith(run + "-") & (F.col("batch") < key))
-            .orderBy(F.col("batch").desc())
-            .select(F.col("operationParameters").getItem(POSITIONS_PARAMETER).alias("p"))
-            .limit(1).collect())
-    return json.loads(rows[0]["p"]) if rows and rows[0]["p"] else {}
-
-
 def _skip_landed(rows: DataFrame, table: str, positions: dict[str, int]) -> DataFrame:
     """``rows`` without the records that the table already holds.
 
@@ -71,8 +68,6 @@ def _skip_landed(rows: DataFrame, table: str, positions: dict[str, int]) -> Data
     may be copies, or records that arrive late; only those are looked up, in the
     days that they fall in, since copies carry the same broker time.
     """
-    if not positions:
-        return rows
     spark = rows.sparkSession
     pos = spark.createDataFrame([(int(p), int(o)) for p, o in positions.items()],
                                 "partition int, _landed bigint")
@@ -98,10 +93,12 @@ def land_batch(batch: DataFrame, key: str, registry: DataFrame | Callable[[], Da
                after_topic: Callable[[str, CommitInfo], None] | None = None) -> list[CommitInfo]:
     """Land one batch of envelope records; safe to run again with the same ``key``.
 
+    All topics are landed at the same time. When one fails, those that have not
+    started yet are left out, and its error is raised after the others have ended.
+
     A stream passes ``registry`` as a function that reads it anew, because a
     DataFrame keeps the list of files it was made with.
     """
-    spark = batch.sparkSession
     snapshot = RegistrySnapshot.load(registry() if callable(registry) else registry)
     topics = assigned_topics(assignment)
     for topic in topics:
@@ -110,30 +107,53 @@ def land_batch(batch: DataFrame, key: str, registry: DataFrame | Callable[[], Da
             check_landable(reader, topic)
 
     rows = distinct_records(assign_partitions(batch, assignment)).persist(StorageLevel.MEMORY_AND_DISK)
-    commits = []
     try:
-        for topic in topics:
-            started = datetime.now(timezone.utc)
-            table = settings.table(topic)
-            previous = _previous_positions(spark, table, key)
-            topic_rows = _skip_landed(rows.where(F.col("topic") == topic), table, previous)
-            ends = {str(r["partition"]): int(r["o"]) for r in
-                    topic_rows.groupBy("partition").agg(F.max("offset").alias("o")).collect()}
-            positions = dict(previous)
-            for p, o in ends.items():
-                positions[p] = max(o, positions.get(p, o))
-            landed = ingest_transform(topic_rows, snapshot, topic, None, settings.bucket_minutes,
-                                      settings.event_time_field, dedup=False)
-            commit = append_batch(landed, table, key, settings.num_files,
-                                  extra_parameters={
-                                      POSITIONS_PARAMETER: json.dumps(positions, sort_keys=True),
-                                      STARTED_PARAMETER: started.isoformat()})
-            # A batch that was committed before reports the start of the run that wrote it.
-            started = datetime.fromisoformat((commit.parameters or {}).get(STARTED_PARAMETER, started.isoformat()))
-            monitoring.report_batch(spark, settings.lake, topic, key, commit.rows, started, commit.timestamp)
-            commits.append(commit)
-            if after_topic is not None:
-                after_topic(topic, commit)
+        offsets: dict[str, dict[str, tuple[int, int]]] = defaultdict(dict)
+        for r in rows.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect():
+            offsets[r["topic"]][str(r["partition"])] = r["first"], r["last"]
+        land = inheritable_thread_target(batch.sparkSession)(
+            lambda topic: _land_topic(rows.where(F.col("topic") == topic), topic, key, offsets[topic], snapshot, settings))
+        with ThreadPoolExecutor(max(1, min(len(topics), CONCURRENT_TOPICS))) as pool:
+            running = {pool.submit(land, topic): topic for topic in topics}
+            try:
+                for done in as_completed(running):
+                    commit = done.result()
+                    if after_topic is not None:
+                        after_topic(running[done], commit)
+            except BaseException:
+                pool.shutdown(cancel_futures=True)
+                raise
+        return [done.result() for done in running]
     finally:
         rows.unpersist()
-    return commits
+
+
+def _land_topic(rows: DataFrame, topic: str, key: str, offsets: dict[str, tuple[int, int]], snapshot: RegistrySnapshot,
+                settings: LandingSettings) -> CommitInfo:
+    """Append one topic's records of a batch to its table, its errors to the error table, and report both.
+
+    ``offsets`` has the first and last offset of every partition in the batch.
+    """
+    spark, started, table = rows.sparkSession, datetime.now(timezone.utc), settings.table(topic)
+    state = table_state(spark, table, key)
+    commit = state.done
+    if commit is None:
+        landed = json.loads(state.previous.get(POSITIONS_PARAMETER, "{}"))
+        if any(first <= landed.get(partition, -1) for partition, (first, _) in offsets.items()):
+            rows = _skip_landed(rows, table, landed)
+        positions = landed | {p: max(last, landed.get(p, last)) for p, (_, last) in offsets.items()}
+        decoded = ingest_transform(rows, snapshot, topic, None, settings.bucket_minutes, settings.event_time_field,
+                                   dedup=False, with_errors=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if offsets:
+                errors = decoded.where(F.col("_error").isNotNull()).select(
+                    "partition", "offset", "kafka_ingest_time", "_error.*", F.lit(key).alias("batch"))
+                append_errors(errors, settings.lake, settings.job, topic)
+            commit = append_batch(decoded.drop("_error"), table, key, settings.num_files, state=state, extra_parameters={
+                POSITIONS_PARAMETER: json.dumps(positions, sort_keys=True), STARTED_PARAMETER: started.isoformat()})
+        finally:
+            decoded.unpersist()
+    # A batch that was committed before reports the start of the run that wrote it.
+    started = datetime.fromisoformat((commit.parameters or {}).get(STARTED_PARAMETER, started.isoformat()))
+    monitoring.report_batch(spark, settings.lake, topic, key, commit.rows, started, commit.timestamp, commit.skipped)
+    return commit

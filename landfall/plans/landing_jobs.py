@@ -7,12 +7,13 @@ Each run writes under a fresh folder below the session's lake root (see
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import decode, offsets
+from landfall.operators import offsets
 from landfall.operators.decode import RegistrySnapshot
 from landfall.operators.records import ENVELOPE_COLUMNS, assign_partitions, distinct_records
 from landfall.plans.decoding import LANDED_COLUMNS
@@ -20,10 +21,12 @@ from landfall.plans.landing import LandingSettings, assigned_topics, land_batch
 from landfall.plans.transform import ingest_transform
 from landfall.session import new_run_dir
 from landfall.sinks import monitoring
+from landfall.sinks.errors import ERROR_COLUMNS, read_errors
 from landfall.sinks.topic_table import (
     append_batch,
     compact,
     partition_files,
+    read_commits,
     read_table,
 )
 from landfall.sources.tables import read_assignment, read_envelope, read_registry, table_path
@@ -38,6 +41,10 @@ from landfall.streaming.landing import (
 )
 
 
+# These jobs land logs whose half hours fit into one file per topic.
+FILES_PER_FOLDER = 1
+
+
 def _paths(base: str) -> tuple[str, str, str]:
     return (table_path(base, "broker_records"), table_path(base, "schema_registry"),
             table_path(base, "partition_assignment"))
@@ -75,10 +82,20 @@ def landed_tables(spark: SparkSession, settings: LandingSettings, topics: list[s
     return out
 
 
+def landed_history(spark: SparkSession, settings: LandingSettings, topics: list[str]) -> DataFrame:
+    """Every commit to the topic tables with its rows, beside the rows that the monitoring table reports for its batch."""
+    logs = [read_commits(spark, settings.table(topic)).select(F.lit(topic).alias("topic"), "*") for topic in topics]
+    monitored = monitoring.read_monitoring(spark, settings.lake).select(
+        F.col("data_tag").alias("topic"), "batch", F.col("num_records").alias("monitored_records"))
+    return (reduce(DataFrame.unionByName, logs).join(monitored, ["topic", "batch"], "left").select(
+        "topic", "version", "operation", F.substring_index("batch", "-", -1).cast("long").alias("batch_id"),
+        F.col("operationMetrics")["numOutputRows"].cast("long").alias("num_records"), "monitored_records"))
+
+
 def _stream_run(spark: SparkSession, base: str, name: str, **kwargs):
     source, registry_path, assignment_path = _paths(base)
     root = new_run_dir(spark, name)
-    settings = LandingSettings(lake=f"{root}/lake/production")
+    settings = LandingSettings(lake=f"{root}/lake/production", num_files=FILES_PER_FOLDER)
     assignment = read_assignment(spark, assignment_path)
     run = land_stream(spark, source, lambda: read_registry(spark, registry_path), assignment, settings, f"{root}/checkpoint", **kwargs)
     return settings, assigned_topics(assignment), run
@@ -122,7 +139,7 @@ def landed_from_committed(spark: SparkSession, base: str, fail_on_data_loss: boo
     # A committed offset below the first retained one already reads from the first.
     batch = offsets.start_committed(records, assignment, default="latest").select(*ENVELOPE_COLUMNS)
     root = new_run_dir(spark, "ingest_from_committed")
-    settings = LandingSettings(lake=f"{root}/lake/production")
+    settings = LandingSettings(lake=f"{root}/lake/production", num_files=FILES_PER_FOLDER)
     land_batch(batch, "committed-000000000000", read_registry(spark, registry_path), assignment, settings)
     return landed_tables(spark, settings, assigned_topics(assignment))
 
@@ -208,15 +225,10 @@ def streamed_envelope(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{root}/out")
 
 
-def quarantine_errors(spark: SparkSession, base: str, job: str = "landing") -> DataFrame:
-    """Append undecodable assigned records, bytes unchanged, to the error table; read it back."""
-    source, registry_path, assignment_path = _paths(base)
-    rows = decode.decode_errors(read_envelope(spark, source), read_assignment(spark, assignment_path),
-                                RegistrySnapshot.load(read_registry(spark, registry_path)))
-    root = new_run_dir(spark, "decode_error_quarantine")
-    path = f"{root}/lake/production/exception_case/{job}/schema_error"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def quarantine_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Land the log; returns the records that the landing batches could not decode, bytes unchanged."""
+    settings, _, _ = _stream_run(spark, base, "decode_error_quarantine")
+    return read_errors(spark, settings.lake, settings.job).select(*ERROR_COLUMNS)
 
 
 def compacted_key_table(spark: SparkSession, base: str) -> DataFrame:

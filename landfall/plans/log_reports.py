@@ -189,11 +189,6 @@ JOIN partition_assignment a ON a.topic = r.topic AND a."partition" = r."partitio
 WHERE a.committed_offset IS NOT NULL AND r."offset" >= a.committed_offset AND r."offset" < a.committed_offset + 100"""
 
 
-def rate_limited_batches(spark: SparkSession, base: str, cap: int = 5000) -> DataFrame:
-    """Offset ranges per micro-batch when a batch may read at most ``cap`` records."""
-    return offsets.plan_rate_limited_batches(_records(spark, base), _assignment(spark, base), cap)
-
-
 def _time_columns(df: DataFrame) -> DataFrame:
     return df.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ingest_time"))
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import avro_schemas
+from landfall.functions import avro_schemas, wire
 from landfall.functions.timecols import client_date, client_timestamp, ingest_date, ingest_hour, minute_bucket
-from landfall.operators.decode import RegistrySnapshot, decoded_value
+from landfall.operators.decode import ERROR_STATUSES, RegistrySnapshot, decoded_event, decoded_value
 from landfall.operators.records import distinct_records
 from landfall.operators.schemas import EVENT_TIME_FIELD, check_landable
 
@@ -33,12 +33,14 @@ def with_time_columns(df: DataFrame, bucket_minutes: int = 30,
 
 def ingest_transform(records: DataFrame, snapshot: RegistrySnapshot, topic: str,
                      reader_version: int | None = None, bucket_minutes: int = 30,
-                     event_time_field: str = EVENT_TIME_FIELD, dedup: bool = True) -> DataFrame:
+                     event_time_field: str = EVENT_TIME_FIELD, dedup: bool = True, with_errors: bool = False) -> DataFrame:
     """Rows of the topic table for one topic.
 
     Columns: topic, partition, offset, every top-level payload field of the
     reader schema in its order (NULL when the payload does not decode), then
     kafka_ingest_time, dt, hour, minute, client_timestamp and client_dt.
+    ``with_errors`` adds ``_error`` (schema_id, status and original_data) to
+    records whose value cannot be decoded.
     """
     rows = records.where(F.col("topic") == F.lit(topic))
     if dedup:
@@ -48,9 +50,13 @@ def ingest_transform(records: DataFrame, snapshot: RegistrySnapshot, topic: str,
     if reader is not None:
         check_landable(reader, topic)
         fields = avro_schemas.top_level_fields(reader)
-        rows = rows.withColumn("_payload", decoded_value("value", snapshot, topic, reader_version)["payload"])
-    payload = [F.col("_payload").getField(f).alias(f) for f in fields]
-    out = rows.select("topic", "partition", "offset", *payload,
-                      F.col("timestamp").alias("kafka_ingest_time"))
+        rows = rows.withColumn("_decoded", decoded_value("value", snapshot, topic, reader_version))
+    elif with_errors:
+        rows = rows.withColumn("_decoded", decoded_event("topic", "value", snapshot))
+    payload = [F.col("_decoded.payload").getField(f).alias(f) for f in fields]
+    error = F.when(F.col("_decoded.status").isin(*ERROR_STATUSES), F.struct(
+        wire.schema_id("value").alias("schema_id"), F.col("_decoded.status").alias("status"), F.col("value").alias("original_data")))
+    out = rows.select("topic", "partition", "offset", *payload, F.col("timestamp").alias("kafka_ingest_time"),
+                      *([error.alias("_error")] if with_errors else []))
     event_time = event_time_field if event_time_field in fields else None
     return with_time_columns(out, bucket_minutes, event_time)

@@ -43,11 +43,14 @@ def append_rows(spark: SparkSession, lake: str, rows: DataFrame, run_date: str)
 
 
 def report_batch(spark: SparkSession, lake: str, topic: str, batch: str, num_records: int,
-                 process_start: datetime, delta_time: datetime) -> bool:
-    """Write the monitoring row of one topic write unless that batch is already reported."""
+                 process_start: datetime, delta_time: datetime, replayed: bool = True) -> bool:
+    """Write the monitoring row of one topic write unless that batch is already reported.
+
+    Only a ``replayed`` batch can have been reported before.
+    """
     start = process_start.replace(microsecond=0)
     path = monitoring_path(lake, start.strftime("%Y-%m-%d"), topic)
-    if path_exists(spark, path):
+    if replayed and path_exists(spark, path):
         seen = spark.read.schema(MONITORING_SCHEMA).parquet(path).where(F.col("batch") == batch).limit(1)
         if seen.count() > 0:
             return False

@@ -16,7 +16,8 @@ re-landing a day) swaps old files for new ones in a single commit. Spark skips
 
 The table schema grows: new payload fields become columns, also inside nested
 records (files written earlier read NULL there), dropped fields stay, and a
-column whose type changes fails the append before anything is written.
+column may widen from int to long or from float to double (earlier files read as
+the wider type). Any other change of type fails the append before anything is written.
 """
 
 from __future__ import annotations
@@ -56,6 +57,20 @@ class SchemaConflictError(ValueError):
     """An append would change the type of an existing table column."""
 
 
+@dataclass
+class TableState:
+    """What the commit log says before a batch is written.
+
+    ``version`` is the newest one (-1 for none), ``done`` the commit that the
+    batch already has, and ``previous`` holds the parameters of the newest commit
+    that an earlier batch of the same run made.
+    """
+    version: int
+    schema: T.StructType | None
+    done: CommitInfo | None
+    previous: dict[str, str]
+
+
 @dataclass
 class CommitInfo:
     version: int
@@ -97,29 +112,36 @@ def history(spark: SparkSession, table: str) -> DataFrame:
         "operationParameters", "operationMetrics")
 
 
-def _latest_commit(spark: SparkSession, table: str):
-    rows = (read_commits(spark, table).orderBy(F.col("version").desc())
-            .select("version", "table_schema").limit(1).collect())
-    return rows[0] if rows else None
-
+def table_state(spark: SparkSession, table: str, batch: str = "") -> TableState:
+    """The table's state before ``batch``, from one reading of the commit log.
 
-def committed_batch(spark: SparkSession, table: str, batch: str):
-    """The commit row of ``batch``, or None."""
-    rows = read_commits(spark, table).where(F.col("batch") == batch) \
-        .select("version", "timestamp", "operationMetrics", "data_batch", "operationParameters").limit(1).collect()
-    return rows[0] if rows else None
+    Batches of one run share all of their key up to the last hyphen and are numbered in order after it.
+    """
+    run = batch.rpartition("-")[0] + "-"
+    own = F.when(F.col("batch") == batch, F.col("version"))
+    earlier = F.when(F.col("batch").startswith(run) & (F.col("batch") < batch), F.col("batch"))
+    found = read_commits(spark, table).agg(
+        F.max("version").alias("version"), F.max_by("table_schema", "version").alias("schema"),
+        F.max_by(F.struct("version", "timestamp", "operationMetrics", "data_batch", "operationParameters"), own).alias("done"),
+        F.max_by("operationParameters", earlier).alias("previous")).first()
+    done = found["done"] and CommitInfo(
+        int(found["done"]["version"]), batch, int((found["done"]["operationMetrics"] or {}).get("numOutputRows", 0)),
+        found["done"]["timestamp"], skipped=True, data_batch=found["done"]["data_batch"], parameters=found["done"]["operationParameters"])
+    return TableState(-1 if found["version"] is None else int(found["version"]),
+                      T.StructType.fromJson(json.loads(found["schema"])) if found["schema"] else None, done, found["previous"] or {})
 
 
 def table_schema(spark: SparkSession, table: str) -> T.StructType | None:
     """Declared schema of the table (data and partition columns), from its newest commit."""
-    latest = _latest_commit(spark, table)
-    if latest is None or not latest["table_schema"]:
-        return None
-    return T.StructType.fromJson(json.loads(latest["table_schema"]))
+    return table_state(spark, table).schema
+
+
+# Types that a column may change between; both read as the second one.
+WIDENED = [(T.IntegerType(), T.LongType()), (T.FloatType(), T.DoubleType())]
 
 
 def _merged_type(old: T.DataType, new: T.DataType) -> T.DataType | None:
-    """A type that holds both, which may only differ in the fields of nested records; None on a conflict."""
+    """A type that holds both, which may differ in the width of numbers and the fields of nested records; None on a conflict."""
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
         have, come = ({f.name: f.dataType for f in t.fields} for t in (old, new))
         merged = {n: _merged_type(t, come[n]) if n in come else t for n, t in have.items()}
@@ -131,6 +153,9 @@ def _merged_type(old: T.DataType, new: T.DataType) -> T.DataType | None:
     if isinstance(old, T.MapType) and isinstance(new, T.MapType) and old.keyType == new.keyType:
         value = _merged_type(old.valueType, new.valueType)
         return value and T.MapType(old.keyType, value)
+    for narrow, wide in WIDENED:
+        if {old, new} == {narrow, wide}:
+            return wide
     return old if old == new or isinstance(new, T.NullType) else None
 
 
@@ -191,31 +216,24 @@ def _write_attempt(df: DataFrame, table: str, batch: str, repartition: bool = Tr
 
 
 def append_batch(df: DataFrame, table: str, batch: str, num_files: int = DEFAULT_NUM_FILES,
-                 operation: str = "WRITE", extra_parameters: dict | None = None) -> CommitInfo:
+                 operation: str = "WRITE", extra_parameters: dict | None = None, state: TableState | None = None) -> CommitInfo:
     """Append ``df`` to ``table`` as batch ``batch``; idempotent per batch key.
 
     A batch that already has a commit is not written again. Otherwise a new
     attempt is written and committed; files of an earlier, failed attempt were
     never committed and stay invisible, so a retry after a failure anywhere in
-    between ends in the same table as a single run.
+    between ends in the same table as a single run. ``state`` saves reading the
+    commit log again.
     """
     spark = df.sparkSession
-    done = committed_batch(spark, table, batch)
-    if done is not None:
-        rows = int((done["operationMetrics"] or {}).get("numOutputRows", 0))
-        return CommitInfo(int(done["version"]), batch, rows, done["timestamp"], skipped=True,
-                          data_batch=done["data_batch"], parameters=done["operationParameters"])
-
-    current = table_schema(spark, table)
-    merged = merge_schema(current, df.schema)
+    state = state or table_state(spark, table, batch)
+    if state.done is not None:
+        return state.done
+    merged = merge_schema(state.schema, df.schema)
     attempt, rows = _write_attempt(df, table, batch, True, num_files)
-
-    latest = _latest_commit(spark, table)
-    version = 0 if latest is None else int(latest["version"]) + 1
-    params = {"mode": "Append", "partitionBy": json.dumps(PARTITION_COLUMNS), "batch": batch}
-    params.update(extra_parameters or {})
-    ts = _write_commit(spark, table, version, operation, params, {"numOutputRows": rows}, batch, attempt,
-                       None, merged)
+    params = {"mode": "Append", "partitionBy": json.dumps(PARTITION_COLUMNS), "batch": batch} | (extra_parameters or {})
+    version = state.version + 1
+    ts = _write_commit(spark, table, version, operation, params, {"numOutputRows": rows}, batch, attempt, None, merged)
     return CommitInfo(version, batch, rows, ts, data_batch=attempt, parameters=params)
 
 
@@ -302,8 +320,7 @@ def compact(spark: SparkSession, table: str) -> CommitInfo:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     attempt, rows = _write_attempt(data.repartition(parts, *[F.col(c) for c in PARTITION_COLUMNS]),
                                    table, batch, repartition=False)
-    latest = _latest_commit(spark, table)
-    version = int(latest["version"]) + 1
+    version = table_state(spark, table).version + 1
     added = _count_batch_files(spark, table, attempt)
     ts = _write_commit(spark, table, version, "OPTIMIZE", {"batch": batch},
                        {"numRemovedFiles": files_before, "numAddedFiles": added,
@@ -328,12 +345,10 @@ def replace_day(df: DataFrame, table: str, day: str, batch: str,
     other days are untouched and readers switch at once. Idempotent per ``batch``.
     """
     spark = df.sparkSession
-    done = committed_batch(spark, table, batch)
-    if done is not None:
-        rows = int((done["operationMetrics"] or {}).get("numOutputRows", 0))
-        return CommitInfo(int(done["version"]), batch, rows, done["timestamp"], skipped=True,
-                          data_batch=done["data_batch"])
-    current = table_schema(spark, table)
+    state = table_state(spark, table, batch)
+    if state.done is not None:
+        return state.done
+    current = state.schema
     merged = merge_schema(current, df.schema)
     replaced: list[str] = []
     if current is not None:
@@ -341,8 +356,7 @@ def replace_day(df: DataFrame, table: str, day: str, batch: str,
                     _visible(spark, table, _raw(spark, table, current)).where(F.col("dt") == day)
                     .select(BATCH_COLUMN).distinct().collect()]
     attempt, rows = _write_attempt(df.where(F.col("dt") == day), table, batch, True, num_files)
-    latest = _latest_commit(spark, table)
-    version = 0 if latest is None else int(latest["version"]) + 1
+    version = state.version + 1
     ts = _write_commit(spark, table, version, "WRITE",
                        {"mode": "Overwrite", "replaceWhere": f"dt = '{day}'", "batch": batch},
                        {"numOutputRows": rows}, batch, attempt, replaced, merged)

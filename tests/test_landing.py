@@ -4,16 +4,20 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from avro_datums import encode_datum
 from landfall.operators.decode import RegistrySnapshot
+from landfall.plans import landing
 from landfall.plans.landing import LandingSettings, land_batch
 from landfall.plans.transform import ingest_transform
 from landfall.session import new_run_dir
 from landfall.sinks import monitoring
 from landfall.sinks import topic_table as tt
+from landfall.sinks.errors import read_errors
 from landfall.sources.tables import ENVELOPE_SCHEMA
+from landfall.streaming.landing import envelope_stream, run_until_drained, start_landing
 
 # Schemas and payloads below are made up for the tests.
 V1 = json.dumps({"type": "record", "name": "Ping", "fields": [
@@ -168,3 +172,78 @@ def test_nested_fields_and_a_field_called_batch_survive(spark):
     rows = tt.read_table(spark, table).orderBy("offset").collect()
     assert [r.batch for r in rows] == ["B7", "B8"]
     assert [(r.lines[0].sku, r.lines[0].discount) for r in rows] == [("a", None), ("b", 0.5)]
+
+
+def test_numbers_widen_in_columns_records_and_lists(spark):
+    table = new_run_dir(spark, "test-widen")
+    place = "'2026-05-10' dt, '20' hour, '00' minute"
+    narrow = f"SELECT {{0}}L offset, {{0}} n, CAST(0.5 AS FLOAT) f, array(struct({{0}} AS q)) l, map('k', {{0}}) m, {place}"
+    wide = f"SELECT {{0}}L offset, {{0}}L n, 0.1D f, array(struct({{0}}L AS q)) l, map('k', {{0}}L) m, {place}"
+    tt.append_batch(spark.sql(narrow.format(1)), table, "b-0")
+    tt.append_batch(spark.sql(wide.format(1 << 40)), table, "b-1")
+    tt.append_batch(spark.sql(narrow.format(3)), table, "b-2")
+    rows = tt.read_table(spark, table)
+    assert dict(rows.dtypes)["n"] == "bigint" and dict(rows.dtypes)["l"] == "array<struct<q:bigint>>"
+    assert [(r.n, r.f, r.l[0].q, r.m["k"]) for r in rows.orderBy("offset").collect()] == \
+        [(1, 0.5, 1, 1), (3, 0.5, 3, 3), (1 << 40, 0.1, 1 << 40, 1 << 40)]
+    for other in ("1.5D n", "'x' n", "array(struct('x' AS q)) l"):
+        with pytest.raises(tt.SchemaConflictError):
+            tt.append_batch(spark.sql(f"SELECT 9L offset, {other}, {place}"), table, "b-3")
+    assert tt.read_table(spark, table).count() == 3
+
+
+def test_undecodable_records_go_to_the_error_table_once(spark, monkeypatch):
+    root = new_run_dir(spark, "test-errors")
+    settings = LandingSettings(lake=root)
+    args = _log(spark), "run-000000000000", _registry(spark), _assignment(spark), settings
+    # Made up for the test: the run stops after the errors are written, before the commit.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tt, "_write_commit", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            land_batch(*args)
+    land_batch(*args)
+    found = {r.offset: (r.topic, r.status, r.schema_id, bytes(r.original_data), r.batch) for r in read_errors(spark, root, "landing").collect()}
+    assert found == {101: ("ping", "unknown_schema", 9, b"\x00\x00\x00\x00\x09\x01", args[1]),
+                     102: ("ping", "corrupt", 1, b"\x00\x00\x00\x00\x01\x02", args[1]),
+                     103: ("ping", "bad_frame", 0x226e223a, b"{\"n\": 1}", args[1])}
+    landed = tt.read_table(spark, settings.table("ping")).where("offset > 100")
+    assert landed.count() == 3 and landed.where("n IS NOT NULL").count() == 0
+
+
+def test_a_failing_topic_stops_the_batch(spark, monkeypatch):
+    settings = LandingSettings(lake=new_run_dir(spark, "test-failing"))
+    args = _log(spark), "run-000000000000", _registry(spark), _assignment(spark), settings
+    append = landing.append_batch
+
+    def failing(df, table, *rest, **named):
+        return 1 / 0 if table.endswith("quiet") else append(df, table, *rest, **named)
+
+    cached = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(landing, "append_batch", failing)
+        with pytest.raises(ZeroDivisionError):
+            land_batch(*args)
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached
+    assert [c.rows for c in land_batch(*args)] == [44, 0]
+    assert tt.read_table(spark, settings.table("ping")).count() == 44
+
+
+def test_stream_hands_on_the_first_error_and_stops_cleanly(spark):
+    root = new_run_dir(spark, "test-trigger")
+    _log(spark).write.parquet(f"{root}/source")
+    settings, stream = LandingSettings(lake=f"{root}/lake"), envelope_stream(spark, f"{root}/source")
+    cached = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+
+    def unreadable():
+        raise OSError("the registry is away")
+
+    failed = start_landing(stream, unreadable, _assignment(spark), settings, f"{root}/checkpoint")
+    with pytest.raises(StreamingQueryException, match="the registry is away"):
+        failed.query.awaitTermination()
+    run = start_landing(stream, _registry(spark), _assignment(spark), settings, f"{root}/checkpoint")
+    run_until_drained(run, 46)
+    assert not run.query.isActive and run.query.exception() is None and [c.rows for c in run.commits] == [44, 0]
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached
+    with pytest.raises(ValueError, match="offset"):
+        spark.range(3).write.parquet(f"{root}/other")
+        envelope_stream(spark, f"{root}/other")

@@ -68,7 +68,7 @@ def test_rank_lateness_and_gaps_match_brute_force(spark):
     assert gaps == want_gaps
 
 
-def test_split_and_backlog_batches(spark):
+def test_split_by_rank(spark):
     rows, df = _log(spark, seed=11)
     parts = _by_partition(rows)
     split = {(r.topic, r.partition, r.offset): r.part
@@ -77,19 +77,7 @@ def test_split_and_backlog_batches(spark):
         n = len(v)
         for i, r in enumerate(v):
             assert n * split[(t, p, r[4])] // 3 <= i < n * (split[(t, p, r[4])] + 1) // 3 or n < 3
-    cap = 17
-    batches = offsets.with_backlog_batch(records.distinct_records(df), cap)
-    sizes = [r["count"] for r in batches.groupBy("batch_id").count().orderBy("batch_id").collect()]
-    total = sum(len(v) for v in parts.values())
-    assert sum(sizes) == total and max(sizes) <= cap and len(sizes) == -(-total // cap)
-    ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
-    assert ids == list(range(len(ids)))
-    ordered = batches.groupBy("topic", "partition", "batch_id").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi")).orderBy("topic", "partition", "batch_id").collect()
-    last = {}
-    for r in ordered:
-        assert r.lo > last.get((r.topic, r.partition), -1)
-        last[(r.topic, r.partition)] = r.hi
+
 
 
 def test_start_latest_reads_only_arrivals(spark):
