@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from landfall.functions import avro_columns, avro_schemas, wire
 from landfall.operators.joins import bounded_broadcast
-from landfall.operators.records import assign_partitions, distinct_records
+from landfall.operators.records import RECORD_KEY, assign_partitions, distinct_records
 from landfall.operators.schemas import subject_for
 
 # Ship the decoder with the UDFs by value, so workers need not have the package installed.
@@ -187,10 +187,8 @@ def schema_version_mix(records: DataFrame, assignment: DataFrame, registry: Data
     """Records per assigned topic, UTC day and the writer version named by the header id."""
     from landfall.functions.timecols import ingest_date
 
-    framed = (distinct_records(assign_partitions(records, assignment))
-              .where(wire.well_framed("value"))
-              .select("topic", ingest_date("timestamp").alias("dt"),
-                      wire.schema_id("value").alias("schema_id")))
+    framed = distinct_records(assign_partitions(records, assignment).where(wire.well_framed("value")).select(
+        *RECORD_KEY, ingest_date("timestamp").alias("dt"), wire.schema_id("value").alias("schema_id")))
     versions = bounded_broadcast(registry.where(F.col("subject").endswith("-value")).select(
         F.regexp_replace("subject", r"-value$", "").alias("topic"),
         F.col("schema_id").cast("bigint").alias("schema_id"),

@@ -65,23 +65,16 @@ def unassigned_topic_report(records: DataFrame, assignment: DataFrame) -> DataFr
 def producer_retry_duplicates(records: DataFrame) -> DataFrame:
     """Groups of records stored more than once at different offsets by a producer retry.
 
-    Copies share topic, partition, key, value and timestamp. Candidates are
-    found first on a 64-bit hash of the value, so only small columns shuffle;
-    the candidates are then regrouped on the exact bytes, so the result is exact.
+    Copies share topic, partition, key, value and timestamp. A SHA-256 digest
+    stands for the value, so payload bytes never shuffle.
     """
-    rows = distinct_records(records).where(F.col("value").isNotNull()) \
-        .withColumn("_value_hash", F.xxhash64("value"))
-    group = ["topic", "partition", "key", "timestamp", "_value_hash"]
-    candidates = (rows.groupBy(*group).agg(F.count("*").alias("_n"))
-                  .where(F.col("_n") >= 2).drop("_n"))
-    cond = [rows[c].eqNullSafe(candidates[c]) for c in group]
-    matched = rows.join(candidates, cond, "left_semi")
-    return (matched.groupBy("topic", "partition", "key", "timestamp", "value")
+    rows = distinct_records(records.where(F.col("value").isNotNull())
+                            .select(*RECORD_KEY, "key", "timestamp", F.sha2("value", 256).alias("_digest")))
+    return (rows.groupBy("topic", "partition", "key", "timestamp", "_digest")
             .agg(F.min("offset").alias("first_offset"),
                  F.max("offset").alias("last_offset"),
                  F.count("*").alias("copies"))
-            .where(F.col("copies") >= 2)
-            .select("topic", "partition", "key", "timestamp", "first_offset", "last_offset", "copies"))
+            .where(F.col("copies") >= 2).drop("_digest"))
 
 
 def latest_value_per_key(records: DataFrame, keep_tombstones: bool = False) -> DataFrame:
@@ -89,9 +82,10 @@ def latest_value_per_key(records: DataFrame, keep_tombstones: bool = False) -> D
 
     A winning tombstone removes the key (kept as a NULL-value row when
     ``keep_tombstones`` is set, for merging later batches). The winner is picked
-    with a partial aggregate, so a hot key is reduced map-side before it shuffles.
+    with a partial aggregate, so a hot key is reduced map-side before it shuffles;
+    verbatim copies of the winner change nothing.
     """
-    winners = (distinct_records(records).where(F.col("key").isNotNull())
+    winners = (records.where(F.col("key").isNotNull())
                .groupBy("topic", "partition", "key")
                .agg(F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("w"))
                .select("topic", "partition", "key", "w.offset", "w.value", "w.timestamp"))

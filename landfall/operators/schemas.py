@@ -30,14 +30,10 @@ def latest_schema(registry: DataFrame) -> DataFrame:
                     "subject", "s.version", "s.schema_id", "s.schema"))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _field_names(schemas: pd.Series) -> pd.Series:
-    return schemas.map(avro_schemas.top_level_fields)
-
-
 def payload_name_collisions(registry: DataFrame, event_time_field: str = EVENT_TIME_FIELD) -> DataFrame:
     """Schema versions whose fields clash with landed columns or lack the event-time field."""
-    fields = registry.select("subject", "version", _field_names("schema").alias("fields"))
+    record = F.from_json("schema", "fields array<struct<name: string>>")
+    fields = registry.select("subject", "version", record["fields"]["name"].alias("fields"))
     reserved = F.array(*[F.lit(c) for c in LANDED_COLUMNS])
     collisions = (fields.select("subject", "version", F.explode("fields").alias("field"))
                   .where(F.array_contains(reserved, F.lower("field")))

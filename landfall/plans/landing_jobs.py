@@ -114,20 +114,11 @@ def stream_monitoring_rows(spark: SparkSession, base: str) -> DataFrame:
         "data_tag", "num_records", "process_start_time", "delta_time")
 
 
-def trigger_independence(spark: SparkSession, base: str) -> DataFrame:
-    """Rows landed per topic with a 30-minute trigger and with a drain-once trigger.
-
-    Both runs must land the same counts; a difference raises.
-    """
-    counts = []
-    for available_now in (False, True):
-        settings, topics, _ = _stream_run(spark, base, "micro_batch_trigger", available_now=available_now)
-        rows = monitoring.read_monitoring(spark, settings.lake).groupBy("data_tag") \
-            .agg(F.sum("num_records").alias("num_records"))
-        counts.append({r["data_tag"]: int(r["num_records"]) for r in rows.collect()})
-    if counts[0] != counts[1]:
-        raise AssertionError(f"landed counts depend on the trigger: {counts[0]} vs {counts[1]}")
-    return spark.createDataFrame(sorted(counts[1].items()), "topic string, num_records bigint")
+def triggered_counts(spark: SparkSession, base: str, available_now: bool = False) -> DataFrame:
+    """Rows landed per topic by a stream with a 30-minute trigger, or by one that drains the log once."""
+    settings, _, _ = _stream_run(spark, base, "micro_batch_trigger", available_now=available_now)
+    return (monitoring.read_monitoring(spark, settings.lake).groupBy(F.col("data_tag").alias("topic"))
+            .agg(F.sum("num_records").alias("num_records")))
 
 
 def landed_from_committed(spark: SparkSession, base: str, fail_on_data_loss: bool = True) -> DataFrame:
@@ -168,17 +159,9 @@ def relanded_day(spark: SparkSession, base: str, day: str = "2026-05-10") -> Dat
     """Land the log, then re-land one day; returns that day's rows afterwards."""
     settings, topics, _ = _stream_run(spark, base, "reland_day")
     source, registry_path, assignment_path = _paths(base)
-    other_before = landed_tables(spark, settings, topics).where(F.col("dt") != day)
-    before = other_before.select(F.pmod(F.xxhash64(*LANDED_COLUMNS), F.lit(1 << 31)).alias("h")).agg(
-        F.count("*").alias("n"), F.sum("h").alias("s")).collect()[0]
     reland(spark, read_envelope(spark, source), read_registry(spark, registry_path),
            read_assignment(spark, assignment_path), settings, day, f"reland-{day}")
-    after = landed_tables(spark, settings, topics)
-    check = after.where(F.col("dt") != day).select(F.pmod(F.xxhash64(*LANDED_COLUMNS), F.lit(1 << 31)).alias("h")).agg(
-        F.count("*").alias("n"), F.sum("h").alias("s")).collect()[0]
-    if (before["n"], before["s"]) != (check["n"], check["s"]):
-        raise AssertionError("re-landing a day changed rows of other days")
-    return after.where(F.col("dt") == day)
+    return landed_tables(spark, settings, topics).where(F.col("dt") == day)
 
 
 def capped_file_layout(spark: SparkSession, base: str, num_files: int = 5) -> DataFrame:

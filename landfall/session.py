@@ -2,8 +2,8 @@
 
 Jobs that land tables, cut lineage or keep stream checkpoints need a folder all
 executors share. It is read from the session: ``spark.landfall.lake`` when set,
-else a ``landfall`` folder under ``spark.checkpoint.dir``. Nothing here picks a
-machine-local folder; tests set ``spark.checkpoint.dir`` themselves.
+else a ``landfall`` folder under ``spark.checkpoint.dir``, or, where that is not
+set, under the warehouse, which is shared as well.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ LAKE_CONF = "spark.landfall.lake"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder for checkpoints, see the module's description."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jsc_dir.get() if jsc_dir.isDefined() else None
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or spark.landfall.lake) to a shared folder")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return path.rstrip("/")
 
 
