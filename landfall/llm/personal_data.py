@@ -13,10 +13,12 @@ Everything is a DataFrame operation. Spans count code points, end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.text import SPACES, let, row_key
+from landfall.llm.text import SPACES, let, row_key, running
 from landfall.operators.joins import bounded_broadcast
 from landfall.session import cut_lineage
 
@@ -37,24 +39,24 @@ ROUNDS = 3
 MIN_CONFIDENCE = 0.7
 # Distinct seeds that a pattern needs.
 MIN_SUPPORT = 3
-CONTEXT_CHARACTERS = 80
+# The last word of a text, and the one before it if there is one.
+LAST_WORDS = r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+\z"
 _SPAN = "struct<start:int,end:int,value:string,before:string>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All leftmost non-overlapping matches: where they lie, what they hold and what stands before them."""
-    def placed(found: Column, between: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+def matches(text: Column, pattern: str, context: bool = False) -> Column:
+    """All leftmost non-overlapping matches: where they lie, what they hold and, with ``context``, the two words before them.
 
-        def step(state: Column, i: Column) -> Column:
-            gap, value = F.get(between, i), F.get(found, i)
-            begin = state["at"] + F.length(gap)
-            end = begin + F.length(value)
-            return F.struct(end.alias("at"), F.array_append(state["spans"], F.struct(
-                begin.alias("start"), end.alias("end"), value.alias("value"),
-                F.right(gap, F.lit(CONTEXT_CHARACTERS)).alias("before"))).alias("spans"))
+    Context does not reach back over an earlier match.
+    """
+    def placed(found: Column, between: Column) -> Column:
+        def span(value: Column, begin: Column, gap: Column) -> Column:
+            before = F.regexp_extract(gap, LAST_WORDS, 0) if context else F.lit("")
+            return F.struct(begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"), before.alias("before"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda state: state["spans"])
+        lengths = F.transform(found, lambda value, i: F.length(F.get(between, i)) + F.length(value))
+        return let(lengths, lambda sizes: running(sizes, lambda a, b: a + b, lambda before: F.transform(
+            found, lambda value, i: span(value, before(i) + F.length(F.get(between, i)), F.get(between, i)))))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
         F.size(found) == 0, F.array().cast(f"array<{_SPAN}>")).otherwise(
@@ -81,17 +83,27 @@ def formatted_spans(text: Column) -> Column:
     return F.concat(*[of_kind(number, kind) for number, kind in enumerate(KINDS)])
 
 
-def _instances(text: Column, spans: Column) -> Column:
-    """Identifier-like instances with their context, and the kind of the formatted span they hold, if any."""
+def _format_of(value: Column) -> Column:
+    """Number of the first kind that some part of the value has the format of, or null."""
+    present = {"email": F.contains(value, F.lit("@")), "phone": F.contains(value, F.lit("+"))}
+    return F.coalesce(*[F.when(present.get(kind, F.lit(True)) & F.exists(
+        F.regexp_extract_all(value, F.lit(FORMATS[kind]), F.lit(0)), lambda v: _valid(kind, v)), F.lit(number))
+        for number, kind in enumerate(KINDS)])
+
+
+def _instances(text: Column) -> Column:
+    """Identifier-like instances with the words before them, and the kind whose format they have, if any.
+
+    Instances without a word before them have no context to learn from and are left out.
+    """
     def last_words(before: Column) -> Column:
-        return F.lower(F.array_join(F.slice(F.concat(F.array(F.lit(""), F.lit("")), F.array_remove(
-            F.split(before, SPACES), "")), F.lit(-2), F.lit(2)), " "))
+        return F.lower(F.array_join(F.array_remove(F.split(before, SPACES), ""), " "))
 
-    found = F.when(text.rlike("[0-9@+]"), matches(text, INSTANCE)).otherwise(F.array().cast(f"array<{_SPAN}>"))
-    return F.transform(found, lambda m: let(F.regexp_extract(m["value"], r"[.,;:!?\x22')\]]*$", 0), lambda tail: F.struct(
-        m["start"].alias("start"), (m["end"] - F.length(tail)).alias("end"), last_words(m["before"]).alias("context"),
-        F.left(m["value"], F.length(m["value"]) - F.length(tail)).alias("instance"),
-        F.get(F.filter(spans, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])), F.lit(0))["kind"].alias("seed"))))
+    found = F.when(text.rlike("[0-9@+]"), matches(text, INSTANCE, context=True)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.transform(F.filter(found, lambda m: m["before"] != ""), lambda m: let(
+        F.regexp_extract(m["value"], r"[.,;:!?\x22')\]]*$", 0), lambda tail: F.struct(
+            m["start"].alias("start"), (m["end"] - F.length(tail)).alias("end"), last_words(m["before"]).alias("context"),
+            F.left(m["value"], F.length(m["value"]) - F.length(tail)).alias("instance"), _format_of(m["value"]).alias("seed"))))
 
 
 def trusted_patterns(links: DataFrame) -> DataFrame:
@@ -126,7 +138,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = cut_lineage(docs.sparkSession, docs.select("doc_id", text.alias("text"), row_key(F.col("text")).alias("text_key"))
                        .withColumn("base", formatted_spans(F.col("text")))
-                       .select("doc_id", "text_key", "base", _instances(F.col("text"), F.col("base")).alias("instances")))
+                       .select("doc_id", "text_key", "base", _instances(F.col("text")).alias("instances")))
     single = rows.where(F.size("instances") > 0).select("doc_id", "text_key", F.explode("instances").alias("i")).select(
         "doc_id", "text_key", "i.start", "i.end", "i.context", "i.instance", "i.seed")
     links = single.groupBy("context", "instance").agg(F.min("seed").alias("seed"))
@@ -143,24 +155,23 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, under the kind of the first.
     """
-    found = (personal_data(docs).where(F.size("spans") > 0)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.first("spans").alias("_spans")))
+    found = cut_lineage(docs.sparkSession, personal_data(docs).where(F.size("spans") > 0).groupBy(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.first("spans").alias("_spans")))
     ordered = F.sort_array(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                                      s["kind"].alias("kind"))))
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
 
     def cleaned(spans: Column) -> Column:
         # Each span replaces the text from its start on, and keeps what lies between it and the next one.
-        def reach(i: Column) -> Column:
-            return F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda s: s["end"]))
-
-        def part(s: Column, i: Column) -> Column:
+        def part(s: Column, i: Column, reach: Callable[[Column], Column]) -> Column:
             following = F.coalesce(F.get(spans, i + 1)["start"], F.length("text"))
             end = reach(i + 1)
-            name = F.when((i > 0) & (F.coalesce(reach(i), F.lit(0)) > s["start"]), F.lit("")).otherwise(F.get(names, s["kind"]))
+            name = F.when((i > 0) & (reach(i) > s["start"]), F.lit("")).otherwise(F.get(names, s["kind"]))
             return F.concat(name, F.substring("text", end + 1, F.greatest(F.lit(0), following - end)))
 
-        return F.concat(F.left("text", F.get(spans, F.lit(0))["start"]), F.array_join(F.transform(spans, part), ""))
+        parts = let(F.transform(spans, lambda s: s["end"]), lambda ends: running(
+            ends, F.greatest, lambda reach: F.transform(spans, lambda s, i: part(s, i, reach))))
+        return F.concat(F.left("text", F.get(spans, F.lit(0))["start"]), F.array_join(parts, ""))
 
     joined = docs.withColumn("_row", row_key(F.col("text"))).join(
         bounded_broadcast(found), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key")), "left")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,22 @@ def test_patterns_find_identifiers_without_a_known_format(spark):
     assert texts[51] == "version 7 of 2024" and texts[None] is None and len(texts) == 15
 
 
+def test_numbers_at_the_start_of_a_text_prove_nothing(spark):
+    # Made up for the test: many texts start with an address of a documentation network.
+    docs = spark.createDataFrame([(i, f"192.0.2.{i} was seen") for i in range(60)] + [(99, "2024 was good")], "doc_id long, text string")
+    assert personal_data.redacted(docs).where("doc_id = 99").first().text == "2024 was good"
+
+
+def test_texts_with_very_many_matches(spark):
+    # Made up for the test: one address, repeated, with a word before each.
+    count = 200_000
+    docs = spark.createDataFrame([(1, "at 192.0.2.7 " * count)], "doc_id long, text string")
+    start = time.monotonic()
+    row = personal_data.personal_data(docs).select(F.size("base").alias("n"), F.element_at("base", -1).alias("last")).first()
+    assert row.n == count and (row.last.start, row.last.end) == (13 * count - 10, 13 * count - 1)
+    assert time.monotonic() - start < 60
+
+
 def test_masks_cover_every_difference_within_the_radius():
     masks = np.array(simhash.covering_masks(4), np.int64)
     rng = random.Random(3)
