@@ -101,6 +101,11 @@ def _stream_run(spark: SparkSession, base: str, name: str, **kwargs):
     return settings, assigned_topics(assignment), run
 
 
+def landed_stream(spark: SparkSession, base: str, name: str) -> tuple[LandingSettings, list[str]]:
+    """Lands the whole log; returns where, and the assigned topics."""
+    return _stream_run(spark, base, name)[:2]
+
+
 def stream_landed_tables(spark: SparkSession, base: str) -> DataFrame:
     """The whole landing job as a stream; returns every landed row, read back."""
     settings, topics, _ = _stream_run(spark, base, "ingest_stream")
