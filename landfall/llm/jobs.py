@@ -25,6 +25,7 @@ MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
 # Labelled documents that the quality classifier learns from, at most.
 TRAINING_ROWS = 2500
+TRAINING_BYTES = 65_536
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 
@@ -82,10 +83,14 @@ def held_out() -> Column:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability that people would mark a document as good, learned from up to ``TRAINING_ROWS`` labelled ones."""
-    docs = table(spark, folder, "documents")
+    """Probability that people would mark a document as good.
+
+    Learned from up to ``TRAINING_ROWS`` labelled documents of at most ``TRAINING_BYTES`` each.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     chosen = training_labels(spark, folder, "quality").orderBy(F.xxhash64("label_id")).limit(TRAINING_ROWS)
-    rows = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id"))
+    rows = (docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
+            .join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id"))
             .orderBy("doc_id", "text").limit(TRAINING_ROWS).select(F.coalesce("text", F.lit("")).alias("text"), "label").collect())
     model = subword_classifier.train([r.text for r in rows], [r.label for r in rows])
     return (docs.select("doc_id", held_out().alias("held_out"), subword_classifier.scored(F.col("text"), model).alias("score"))
@@ -94,7 +99,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with the number of its significant passages."""
-    docs = table(spark, folder, "documents")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = bounded_broadcast(training_labels(spark, folder, "toxic"))
     learned = docs.join(labels, F.col("doc_id") == F.col("label_id"), "left").withColumnRenamed("label", "toxic")
     judged = toxicity.judged(docs, toxicity.trained(learned))

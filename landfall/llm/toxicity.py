@@ -1,7 +1,8 @@
 """Toxic passages as maximum-scoring segments of a text.
 
-Each word stem has a log-odds score: how many more toxic than clean labelled
-documents use it. A text that repeats a word counts once. A Dirichlet prior with the frequencies of the whole
+Each word has a log-odds score: how many more toxic than clean labelled
+documents use it. Its stem, which inflected forms share, has one too. A word counts
+with the lower of both, or with its stem's where few labelled documents use it. A text that repeats a word counts once. A Dirichlet prior with the frequencies of the whole
 corpus smooths the counts, scores are drawn towards zero by their standard error,
 and a small cost per word makes ordinary text score below zero. One linear scan finds every passage whose score no longer and
 no shorter passage around it beats.
@@ -23,9 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 18
+# Stems take the first half of the buckets, whole words the second.
+BUCKETS = 1 << 19
 # Letters that stand for a word's stem, so that its inflected forms share their evidence.
 STEM_LETTERS = 5
+# Labelled documents from which on a word speaks for itself.
+OWN_EVIDENCE = 30
 # Words of prior evidence, spread as in the whole corpus.
 PRIOR_WORDS = 3_000.0
 # Standard errors by which a word's log odds are drawn towards zero: a word seen in few documents proves little.
@@ -34,23 +38,28 @@ CAUTION = 1.5
 WORD_COST = 1.2
 # Expected chance passages at which a document is as likely toxic as not.
 EVEN_ODDS = 0.01
-NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
+NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+# Scripts without spaces between words; their texts are read as pairs of neighbouring characters.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def toxicity_words(text: Column) -> Column:
-    """Lower-case words without punctuation, in order."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_IN_WORDS), "")
+    """Lower-case words without punctuation, in order; pairs of characters where a script has no spaces."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"({UNSPACED})(?=({UNSPACED}))", "$1$2 ")
+    return F.array_remove(F.split(spaced, NOT_IN_WORDS), "")
 
 
 def buckets(text: Column) -> Column:
-    """A bucket for the stem of each word."""
-    return F.transform(toxicity_words(text), lambda w: F.pmod(
-        F.xxhash64(F.left(w, F.lit(STEM_LETTERS))), F.lit(BUCKETS)).cast("int"))
+    """For each word the bucket of its stem, and that of the word itself."""
+    half = F.lit(BUCKETS // 2)
+    return F.transform(toxicity_words(text), lambda w: F.struct(
+        F.pmod(F.xxhash64(F.left(w, F.lit(STEM_LETTERS))), half).cast("int").alias("stem"),
+        (half + F.pmod(F.xxhash64(w), half)).cast("int").alias("word")))
 
 
 @dataclass
 class ToxicityModel:
-    """``scores`` by bucket, the decay ``lam`` and the rate ``k`` of chance passages."""
+    """``scores`` by bucket (not a number for words with little evidence), the decay ``lam`` and the rate ``k`` of chance passages."""
     scores: np.ndarray
     lam: float
     k: float
@@ -79,16 +88,8 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(high - low)) for start, end, low, high, _ in found]
 
 
-def log_odds(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Word scores by bucket and the share of each bucket in clean text.
-
-    ``counts`` has a row for each bucket that occurs, ``BUCKETS`` at most, with
-    the ``toxic``, ``clean`` and ``all`` documents that use it.
-    """
-    table = np.zeros((3, BUCKETS))
-    seen = counts.toPandas()
-    table[:, seen["bucket"].to_numpy(np.int64)] = seen[["toxic", "clean", "all"]].to_numpy(np.float64).T
-    toxic, clean, every = table
+def log_odds(toxic: np.ndarray, clean: np.ndarray, every: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores by bucket and the share of each bucket in clean text, from the documents of each kind that use a bucket."""
     prior = PRIOR_WORDS * (every + 1e-3) / (every + 1e-3).sum()
     odds = [np.log((x + prior) / (x.sum() + PRIOR_WORDS - x - prior)) for x in (toxic, clean)]
     error = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
@@ -114,14 +115,20 @@ def trained(docs: DataFrame, calibration_rows: int = 2000) -> ToxicityModel:
     All documents count, for the scores and for the prior. The rate of chance
     passages is fitted on up to ``calibration_rows`` clean documents.
     """
-    words = docs.select("toxic", F.explode(F.array_distinct(buckets(F.col("text")))).alias("bucket"))
+    each = F.flatten(F.transform(buckets(F.col("text")), lambda b: F.array(b["stem"], b["word"])))
+    words = docs.select("toxic", F.explode(F.array_distinct(each)).alias("bucket"))
     counts = words.groupBy("bucket").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"),
         F.count(F.lit(1)).alias("all"))
-    scores, shares = log_odds(counts)
-    lam = decay(scores, shares)
+    # One row for each bucket that occurs, ``BUCKETS`` at most.
+    seen, table = counts.toPandas(), np.zeros((3, BUCKETS))
+    table[:, seen["bucket"].to_numpy(np.int64)] = seen[["toxic", "clean", "all"]].to_numpy(np.float64).T
+    stems, words = np.split(table, 2, axis=1)
+    (stem_scores, shares), (word_scores, _) = log_odds(*stems), log_odds(*words)
+    lam = decay(stem_scores, shares)
+    scores = np.concatenate([stem_scores, np.where(words[0] + words[1] < OWN_EVIDENCE, np.nan, word_scores)])
     # For clean text, K n exp(-lambda S) of the best passage follows an exponential law with mean one.
-    clean = docs.where("toxic = 0").limit(calibration_rows).select(passages(buckets(F.col("text")), scores, lam).alias("b"))
+    clean = docs.where("toxic = 0").orderBy(F.xxhash64("text"), "text").limit(calibration_rows).select(passages(buckets(F.col("text")), scores, lam).alias("b"))
     n, terms = clean.where("b.words > 0").agg(
         F.count(F.lit(1)), F.sum(F.col("b.words") * F.exp(-lam * F.col("b.score")))).first()
     return ToxicityModel(scores.astype(np.float32), lam, n / terms if n else 1.0)
@@ -155,7 +162,8 @@ def passages(tokens: Column, scores: np.ndarray, lam: float, k: float = 1.0) ->
     def column(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            own = segments(scores[text.values.to_numpy()])
+            stem, word = (scores[text.values.field(name).to_numpy()] for name in ("stem", "word"))
+            own = segments(np.fmin(stem, word))
             values = np.array([score for *_, score in own])
             least = np.log(k * max(len(text), 1) / EVEN_ODDS) / lam
             rows.append({"words": len(text), "score": float(values.max(initial=0.0)),
