@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.text import let
+
 # Stems take the first half of the buckets, whole words the second.
 BUCKETS = 1 << 19
 # Letters that stand for a word's stem, so that its inflected forms share their evidence.
@@ -38,23 +40,25 @@ CAUTION = 1.5
 WORD_COST = 1.2
 # Expected chance passages at which a document is as likely toxic as not.
 EVEN_ODDS = 0.01
-NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
 # Scripts without spaces between words; their texts are read as pairs of neighbouring characters.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def toxicity_words(text: Column) -> Column:
     """Lower-case words without punctuation, in order; pairs of characters where a script has no spaces."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"({UNSPACED})(?=({UNSPACED}))", "$1$2 ")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(lower, f"({UNSPACED})(?=({UNSPACED}))", "$1$2 ")).otherwise(lower)
     return F.array_remove(F.split(spaced, NOT_IN_WORDS), "")
 
 
 def buckets(text: Column) -> Column:
-    """For each word the bucket of its stem, and that of the word itself."""
+    """The buckets of all words' stems, then those of the words themselves, in the same order."""
     half = F.lit(BUCKETS // 2)
-    return F.transform(toxicity_words(text), lambda w: F.struct(
-        F.pmod(F.xxhash64(F.left(w, F.lit(STEM_LETTERS))), half).cast("int").alias("stem"),
-        (half + F.pmod(F.xxhash64(w), half)).cast("int").alias("word")))
+    return let(toxicity_words(text), lambda words: F.concat(
+        F.transform(words, lambda w: F.pmod(F.xxhash64(F.left(w, F.lit(STEM_LETTERS))), half).cast("int")),
+        F.transform(words, lambda w: (half + F.pmod(F.xxhash64(w), half)).cast("int"))))
 
 
 @dataclass
@@ -115,8 +119,7 @@ def trained(docs: DataFrame, calibration_rows: int = 2000) -> ToxicityModel:
     All documents count, for the scores and for the prior. The rate of chance
     passages is fitted on up to ``calibration_rows`` clean documents.
     """
-    each = F.flatten(F.transform(buckets(F.col("text")), lambda b: F.array(b["stem"], b["word"])))
-    words = docs.select("toxic", F.explode(F.array_distinct(each)).alias("bucket"))
+    words = docs.select("toxic", F.explode(F.array_distinct(buckets(F.col("text")))).alias("bucket"))
     counts = words.groupBy("bucket").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"),
         F.count(F.lit(1)).alias("all"))
@@ -128,7 +131,9 @@ def trained(docs: DataFrame, calibration_rows: int = 2000) -> ToxicityModel:
     lam = decay(stem_scores, shares)
     scores = np.concatenate([stem_scores, np.where(words[0] + words[1] < OWN_EVIDENCE, np.nan, word_scores)])
     # For clean text, K n exp(-lambda S) of the best passage follows an exponential law with mean one.
-    clean = docs.where("toxic = 0").orderBy(F.xxhash64("text"), "text").limit(calibration_rows).select(passages(buckets(F.col("text")), scores, lam).alias("b"))
+    clean = docs.where("toxic = 0").withColumn("_hash", F.xxhash64("text"))
+    last = clean.select("_hash").orderBy("_hash").limit(calibration_rows).agg(F.max("_hash")).first()[0]
+    clean = clean.where(F.col("_hash") <= F.lit(last)).select(passages(buckets(F.col("text")), scores, lam).alias("b"))
     n, terms = clean.where("b.words > 0").agg(
         F.count(F.lit(1)), F.sum(F.col("b.words") * F.exp(-lam * F.col("b.score")))).first()
     return ToxicityModel(scores.astype(np.float32), lam, n / terms if n else 1.0)
@@ -162,12 +167,12 @@ def passages(tokens: Column, scores: np.ndarray, lam: float, k: float = 1.0) ->
     def column(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            stem, word = (scores[text.values.field(name).to_numpy()] for name in ("stem", "word"))
+            stem, word = np.split(scores[text.values.to_numpy()], 2)
             own = segments(np.fmin(stem, word))
             values = np.array([score for *_, score in own])
-            least = np.log(k * max(len(text), 1) / EVEN_ODDS) / lam
-            rows.append({"words": len(text), "score": float(values.max(initial=0.0)),
-                         "chance": chance(values, len(text), lam, k),
+            least = np.log(k * max(len(stem), 1) / EVEN_ODDS) / lam
+            rows.append({"words": len(stem), "score": float(values.max(initial=0.0)),
+                         "chance": chance(values, len(stem), lam, k),
                          "passages": [{"start": a, "end": b, "score": v} for a, b, v in own if v >= least]})
         return pa.array(rows, pa.struct([
             ("words", pa.int32()), ("score", pa.float64()), ("chance", pa.float64()), ("passages", pa.list_(
