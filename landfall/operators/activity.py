@@ -1,4 +1,4 @@
-"""What users did, from landed events: visits, what preceded an event, sales and crashes.
+"""What users did, from landed events: visits, what preceded an event, daily activity, profiles, sales and crashes.
 
 One account can hold a large share of all events. Steps that depend on the order
 of a user's events therefore work in time slots: events are reduced or ordered
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOT_SECONDS = 3600
+DAY_SECONDS = 86_400
 
 
 def _slot(time: Column | str, seconds: int) -> Column:
@@ -61,6 +62,47 @@ def last_view_before(orders: DataFrame, views: DataFrame) -> DataFrame:
             .select("asked.*", F.coalesce("seen", "carried").alias("view")))
 
 
+def user_days(events: DataFrame) -> DataFrame:
+    """Different page views, clicks and orders per user and day, and when the user was first and last seen on it.
+
+    ``events`` has ``user_id``, ``dt``, ``kafka_ingest_time``, the ``kind``
+    (the name of its column here) and ``id`` of what happened. A producer's
+    repeats share an id and count once. User 0 means unknown and is left out.
+    """
+    time = F.col("kafka_ingest_time")
+    once = (events.where(F.col("user_id") != 0).groupBy("user_id", "dt", "kind", "id")
+            .agg(F.min(time).alias("first"), F.max(time).alias("last")))
+    counts = [F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(kind) for kind in ("page_views", "clicks", "orders")]
+    return once.groupBy("user_id", "dt").agg(*counts, F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+
+
+def _with_neighbour(rows: DataFrame, value: str, name: str, later: bool) -> DataFrame:
+    """``rows`` with the ``value`` of the same user's previous (or next) row in ``time`` as ``name``, NULL without one."""
+    rows = rows.withColumn("slot", _slot("time", DAY_SECONDS))
+    order, edge = (F.desc, F.min_by) if later else (F.asc, F.max_by)
+    beyond = (rows.groupBy("user_id", "slot").agg(edge(value, "time").alias("edge"))
+              .select("user_id", "slot", F.lag("edge").over(Window.partitionBy("user_id").orderBy(order("slot"))).alias("beyond")))
+    inside = F.lag(value).over(Window.partitionBy("user_id", "slot").orderBy(order("time")))
+    return (rows.withColumn("inside", inside).join(beyond, ["user_id", "slot"])
+            .withColumn(name, F.coalesce("inside", "beyond")).drop("slot", "inside", "beyond"))
+
+
+def periods(rows: DataFrame, details: list[str]) -> DataFrame:
+    """For how long each user's ``details`` held: ``user_id``, ``valid_from``, ``valid_to`` (NULL for the last) and the details.
+
+    A period starts where a row differs from the user's row before it in time. Of
+    rows at one time the one with the highest partition, then the highest offset,
+    counts. User 0 means unknown and times before 1970 mean unset; both are left out.
+    """
+    newest = F.max(F.struct("partition", "offset", F.struct(*details).alias("details")))
+    points = (rows.where((F.col("user_id") != 0) & (F.unix_micros("kafka_ingest_time") >= 0))
+              .groupBy("user_id", F.col("kafka_ingest_time").alias("time")).agg(newest.alias("newest"))
+              .select("user_id", "time", "newest.details"))
+    starts = _with_neighbour(points, "details", "before", later=False).where(~F.col("details").eqNullSafe(F.col("before"))).drop("before")
+    return _with_neighbour(starts, "time", "valid_to", later=True).select(
+        "user_id", F.col("time").alias("valid_from"), "valid_to", "details.*")
+
+
 def item_sales(orders: DataFrame) -> DataFrame:
     """Orders, quantity and revenue per day, currency and article, from nested order lines.
 

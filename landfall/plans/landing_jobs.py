@@ -53,11 +53,11 @@ def _paths(base: str) -> tuple[str, str, str]:
 def land_stream(spark: SparkSession, source: str, registry: DataFrame | Callable[[], DataFrame], assignment: DataFrame,
                 settings: LandingSettings, checkpoint: str, available_now: bool = True,
                 trigger: str = "30 minutes", max_files_per_trigger: int | None = None,
-                after_topic=None):
+                after_topic=None, after_batch=None):
     """Run the landing stream over a Parquet source until the input is drained."""
     stream = envelope_stream(spark, source, max_files_per_trigger)
     run = start_landing(stream, registry, assignment, settings, checkpoint, trigger=trigger,
-                        available_now=available_now, after_topic=after_topic)
+                        available_now=available_now, after_topic=after_topic, after_batch=after_batch)
     if available_now:
         run.query.awaitTermination()
         return run
@@ -148,14 +148,14 @@ def reland(spark: SparkSession, records: DataFrame, registry: DataFrame, assignm
     record stamped on that day, wherever it sits in the log.
     """
     from landfall.functions.timecols import ingest_date
-    from landfall.sinks.topic_table import replace_day
+    from landfall.sinks.topic_table import replace_days
 
     day_records = records.where(ingest_date("timestamp") == F.lit(day))
     snapshot = RegistrySnapshot.load(registry)
     rows = distinct_records(assign_partitions(day_records, assignment))
     for topic in assigned_topics(assignment):
         landed = ingest_transform(rows, snapshot, topic, None, settings.bucket_minutes, dedup=False)
-        commit = replace_day(landed, settings.table(topic), day, key, settings.num_files)
+        commit = replace_days(landed, settings.table(topic), [day], key, settings.num_files)
         monitoring.report_batch(spark, settings.lake, topic, key, commit.rows, commit.timestamp,
                                 commit.timestamp)
 

@@ -268,15 +268,22 @@ def _raw(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(read_schema).option("basePath", table).parquet(table)
 
 
-def read_table(spark: SparkSession, table: str, with_batch: bool = False) -> DataFrame:
+def batch_rows(spark: SparkSession, table: str, commit: CommitInfo) -> DataFrame:
+    """The rows that one committed batch wrote, also where a later rewrite has replaced its files."""
+    return _raw(spark, table, table_schema(spark, table)).where(F.col(BATCH_COLUMN) == commit.data_batch).drop(BATCH_COLUMN)
+
+
+def read_table(spark: SparkSession, table: str, with_batch: bool = False, schema: T.StructType | None = None) -> DataFrame:
     """Read a topic table with its declared schema, showing only committed batches.
 
+    ``schema`` is one that the table's may grow into (see ``merge_schema``); its new fields read NULL.
+
     Partition columns stay STRING ('00' stays '00'). Filters on dt, hour and
     minute prune directories, and the committed-batch filter is a broadcast
     semi-join on the batch partition column, which dynamic partition pruning
     turns into a directory filter as well.
     """
-    schema = table_schema(spark, table)
+    schema = schema or table_schema(spark, table)
     if schema is None:
         raise FileNotFoundError(f"no committed data in table {table}")
     df = _visible(spark, table, _raw(spark, table, schema))
@@ -336,12 +343,12 @@ def _count_batch_files(spark: SparkSession, table: str, batch: str) -> int:
     return files.distinct().count()
 
 
-def replace_day(df: DataFrame, table: str, day: str, batch: str,
-                num_files: int = DEFAULT_NUM_FILES) -> CommitInfo:
-    """Replace the ``dt = day`` partitions of ``table`` with ``df`` in one commit.
+def replace_days(df: DataFrame, table: str, days: list[str], batch: str,
+                 num_files: int = DEFAULT_NUM_FILES) -> CommitInfo:
+    """Replace the partitions of ``days`` in ``table`` with ``df`` in one commit.
 
-    ``df`` must hold exactly the day's rows. They are written as a new batch;
-    the commit marks that day of every earlier visible batch as replaced, so
+    ``df`` must hold exactly the rows of these days. They are written as a new batch;
+    the commit marks the days of every earlier visible batch as replaced, so
     other days are untouched and readers switch at once. Idempotent per ``batch``.
     """
     spark = df.sparkSession
@@ -352,12 +359,12 @@ def replace_day(df: DataFrame, table: str, day: str, batch: str,
     merged = merge_schema(current, df.schema)
     replaced: list[str] = []
     if current is not None:
-        replaced = [f"{day}|{r[BATCH_COLUMN]}" for r in
-                    _visible(spark, table, _raw(spark, table, current)).where(F.col("dt") == day)
-                    .select(BATCH_COLUMN).distinct().collect()]
-    attempt, rows = _write_attempt(df.where(F.col("dt") == day), table, batch, True, num_files)
+        replaced = [f"{r['dt']}|{r[BATCH_COLUMN]}" for r in
+                    _visible(spark, table, _raw(spark, table, current)).where(F.col("dt").isin(days))
+                    .select("dt", BATCH_COLUMN).distinct().collect()]
+    attempt, rows = _write_attempt(df.where(F.col("dt").isin(days)), table, batch, True, num_files)
     version = state.version + 1
     ts = _write_commit(spark, table, version, "WRITE",
-                       {"mode": "Overwrite", "replaceWhere": f"dt = '{day}'", "batch": batch},
+                       {"mode": "Overwrite", "replaceWhere": "dt IN ({})".format(", ".join(f"'{d}'" for d in days)), "batch": batch},
                        {"numOutputRows": rows}, batch, attempt, replaced, merged)
     return CommitInfo(version, batch, rows, ts, data_batch=attempt)

@@ -19,7 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans.landing import LandingSettings, batch_key, land_batch
+from landfall.plans.landing import LandingSettings, assigned_topics, batch_key, land_batch
 from landfall.sinks.topic_table import CommitInfo
 from landfall.sources.tables import ENVELOPE_SCHEMA, check_columns
 
@@ -106,9 +106,13 @@ class LandingRun:
 def start_landing(stream: DataFrame, registry: DataFrame | Callable[[], DataFrame], assignment: DataFrame,
                   settings: LandingSettings, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                   available_now: bool = False,
-                  after_topic: Callable[[str, CommitInfo], None] | None = None) -> LandingRun:
+                  after_topic: Callable[[str, CommitInfo], None] | None = None,
+                  after_batch: Callable[[dict[str, CommitInfo]], None] | None = None) -> LandingRun:
     """Start the landing query; each micro-batch is landed by ``land_batch``.
 
+    ``after_batch`` gets every topic's commit once all are landed, to update tables
+    derived from them. When it fails, the batch runs again and so does ``after_batch``.
+
     ``trigger`` is a processing-time interval; ``available_now`` instead drains
     what is available and stops. An error in a batch stops the query and is
     raised by ``awaitTermination``; each batch's cached rows are released when
@@ -121,7 +125,10 @@ def start_landing(stream: DataFrame, registry: DataFrame | Callable[[], DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         identity.wait()
         key = batch_key(holder["id"], batch_id)
-        run.commits.extend(land_batch(batch, key, registry, assignment, settings, after_topic))
+        commits = land_batch(batch, key, registry, assignment, settings, after_topic)
+        if after_batch is not None:
+            after_batch(dict(zip(assigned_topics(assignment), commits, strict=True)))
+        run.commits.extend(commits)
         run.batches.append(key)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -137,7 +144,8 @@ def land_from_broker(spark: SparkSession, environment: str, lake: str, bootstrap
                      registry: DataFrame | Callable[[], DataFrame], assignment: DataFrame, checkpoint: str,
                      group_id_prefix: str = "landing", trigger_minutes: int = TRIGGER_MINUTES,
                      records_per_second: int = DEFAULT_MAX_RECORDS_PER_SECOND, fail_on_data_loss: bool = True,
-                     kafka_options: dict[str, str] | None = None) -> LandingRun:
+                     kafka_options: dict[str, str] | None = None,
+                     after_batch: Callable[[dict[str, CommitInfo]], None] | None = None) -> LandingRun:
     """Start the landing job of one environment (``production``, ``staging``, ...) on the live broker.
 
     Reads the assigned partitions, at most ``records_per_second`` times the
@@ -150,7 +158,7 @@ def land_from_broker(spark: SparkSession, environment: str, lake: str, bootstrap
                              fail_on_data_loss=fail_on_data_loss, extra_options=kafka_options)
     return start_landing(broker_stream(spark, options), registry, assignment,
                          LandingSettings(lake=f"{lake.rstrip('/')}/{environment}"), checkpoint,
-                         trigger=f"{trigger_minutes} minutes")
+                         trigger=f"{trigger_minutes} minutes", after_batch=after_batch)
 
 
 def run_until_drained(run: LandingRun, expected_rows: int, stop: bool = True) -> LandingRun:

@@ -72,6 +72,34 @@ def test_orders_keep_their_rows(spark, small):
     assert all(r.pageview_time is None or (r.pageview_time <= r.order_time and r.user_id) for r in got)
 
 
+def test_user_days(spark, events):
+    things = events.selectExpr("user_id", "CAST(date(kafka_ingest_time) AS string) AS dt", "kafka_ingest_time",
+                               "element_at(array('page_views', 'clicks', 'orders'), partition + 1) AS kind",
+                               "IF(offset % 11 = 0, NULL, CAST(offset % 40 AS string)) AS id")
+    want = defaultdict(lambda: ({"page_views": set(), "clicks": set(), "orders": set()}, []))
+    for r in things.collect():
+        if r.user_id:
+            kinds, times = want[r.user_id, r.dt]
+            kinds[r.kind] |= {r.id} - {None}
+            times.append(norm(r.kafka_ingest_time))
+    got = {tuple(r)[:2]: tuple(map(norm, r))[2:] for r in activity.user_days(things.unionAll(things)).collect()}
+    assert got == {key: (*(len(ids) for ids in kinds.values()), min(times), max(times)) for key, (kinds, times) in want.items()}
+
+
+def test_periods(spark, events):
+    rows = events.selectExpr("*", "IF(offset % 5 < 3, 'a', NULL) AS country", "offset % 7 = 0 AS marketing_opt_in")
+    at = defaultdict(dict)
+    for r in sorted(rows.collect(), key=lambda r: (r.partition, r.offset)):
+        if r.user_id and norm(r.kafka_ingest_time) >= 0:
+            at[r.user_id][norm(r.kafka_ingest_time)] = r.country, r.marketing_opt_in
+    want = set()
+    for user, details in at.items():
+        starts = [t for before, t in zip([None, *sorted(details)], sorted(details)) if before is None or details[before] != details[t]]
+        want |= {(user, t, end, *details[t]) for t, end in zip(starts, [*starts[1:], None])}
+    got = [tuple(map(norm, r)) for r in activity.periods(rows, ["country", "marketing_opt_in"]).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
 def test_item_sales(spark, small):
     first = {}
     for r in decoding.order_rows(spark, small).where("order_id IS NOT NULL").collect():

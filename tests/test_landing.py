@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from avro_datums import encode_datum
 from landfall.operators.decode import RegistrySnapshot
-from landfall.plans import landing
+from landfall.plans import corrections, landing
 from landfall.plans.landing import LandingSettings, land_batch
 from landfall.plans.transform import ingest_transform
 from landfall.session import new_run_dir
@@ -247,3 +247,32 @@ def test_stream_hands_on_the_first_error_and_stops_cleanly(spark):
     with pytest.raises(ValueError, match="offset"):
         spark.range(3).write.parquet(f"{root}/other")
         envelope_stream(spark, f"{root}/other")
+
+
+def test_deleted_rows_are_gone_and_the_others_stay(spark):
+    settings = LandingSettings(lake=new_run_dir(spark, "test-delete"))
+    land_batch(_log(spark), "run-000000000000", _registry(spark), _assignment(spark), settings)
+    table = settings.table("ping")
+    before = {tuple(r) for r in tt.read_table(spark, table).collect()}
+    for _ in range(2):
+        corrections.delete_rows(spark, table, F.col("n") == 7)
+        left = tt.read_table(spark, table).collect()
+        assert len(left) == 43 and {tuple(r) for r in left} == {r for r in before if r[3] != 7}
+    assert tt.read_commits(spark, table).count() == 2
+
+
+def test_errors_are_repaired_once_their_schema_is_known(spark):
+    settings = LandingSettings(lake=new_run_dir(spark, "test-repair"))
+    t = datetime(2026, 5, 11, 9, 40, tzinfo=timezone.utc)
+    unknown = spark.createDataFrame([(b"k", _frame(2, V2, {"n": i, "extract_client_timestamp": None, "note": "late"}), "ping", 1, i, t, 0)
+                                     for i in (200, 201)], ENVELOPE_SCHEMA)
+    land_batch(_log(spark).unionAll(unknown), "run-000000000000", _registry(spark, (1,)), _assignment(spark), settings)
+    table = settings.table("ping")
+    before = {r.offset: r.n for r in tt.read_table(spark, table).collect()}
+    assert before[200] is None and len(before) == 46
+    for _ in range(2):
+        corrections.repair_errors(spark, settings, RegistrySnapshot.load(_registry(spark)))
+        rows = tt.read_table(spark, table).collect()
+        assert len(rows) == 46 and {r.offset: r.n for r in rows} == before | {200: 200, 201: 201}
+        assert {r.offset: r.note for r in rows if r.note} == {200: "late", 201: "late"}
+    assert tt.read_commits(spark, table).count() == 2
