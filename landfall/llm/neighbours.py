@@ -10,8 +10,10 @@ with the number of columns, so after each block a hypothesis test drops the
 candidates that are very unlikely to beat the best ones so far. What is left is
 ranked by the exact cosine of the original vectors in double precision.
 
-Centroids are fitted on a bounded sample of different vectors; every vector is indexed. Long lists are
-split into parts of bounded size, each scanned by its own task.
+Centroids are fitted on a sample of different vectors; every vector is indexed. The number of lists grows
+with the vectors, at first in proportion and later with their square root, which keeps both the search for a
+vector's list and the scan of a list short. Long lists are split into parts of bounded size, and the queries
+of a list into slices, each scanned by its own task.
 """
 
 from __future__ import annotations
@@ -29,15 +31,20 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import bounded_broadcast
 from landfall.session import cut_lineage
 
-# Vectors that centroids are fitted on, at most.
+# Vectors that centroids are fitted on: so many, or so many a list if that is more.
 SAMPLE_ROWS = 16_384
-# Wanted length of a list, and the most lists.
+SAMPLE_ROWS_PER_LIST = 4
+# Wanted length of a list, until the lists are this many times the square root of the number of vectors.
 LIST_ROWS = 512
-MAX_LISTS = 1024
+LISTS_PER_ROOT = 1.5
+# Similarities to centroids that are held at once.
+CLOSENESS_CELLS = 1 << 24
 # Share of true neighbours whose lists are probed, and queries that it is measured on, at most.
 RECALL = 0.95
 TRIALS = 256
 PART_ROWS = 8192
+# Queries of one list that one task scans for.
+SLICE_QUERIES = 8192
 BLOCK = 8
 # Standard errors that a partial distance must exceed the bound by before a candidate is dropped.
 DOUBT = 2.1
@@ -58,7 +65,19 @@ class Index:
     def nearest(self, placed: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest lists of each vector, in no order."""
         count = min(count, len(self.centroids))
-        return np.argpartition(-(placed @ self.centroids.T), count - 1, axis=1)[:, :count]
+        return np.concatenate([np.argpartition(-(block @ self.centroids.T), count - 1, axis=1)[:, :count]
+                               for block in blocks(placed, len(self.centroids))])
+
+
+def blocks(points: np.ndarray, lists: int) -> list[np.ndarray]:
+    """``points`` cut so that the similarities of a block to all centroids stay in bounds; at least one block."""
+    rows = max(1, CLOSENESS_CELLS // lists)
+    return [points[start:start + rows] for start in range(0, max(1, len(points)), rows)]
+
+
+def wanted_lists(vectors: int) -> int:
+    """Number of lists for so many different vectors."""
+    return max(1, int(min(vectors // LIST_ROWS, LISTS_PER_ROOT * vectors ** 0.5)))
 
 
 def matrix(embedding: pa.Array) -> np.ndarray:
@@ -73,7 +92,7 @@ def fitted(sample: np.ndarray, lists: int, seed: int = 3, rounds: int = 8) -> In
     points = np.unique(Index(rotation, np.empty(0)).placed(sample).round(6), axis=0)
     centroids = points[random.permutation(len(points))[:lists]]
     for _ in range(rounds):
-        own = (points @ centroids.T).argmax(1)
+        own = np.concatenate([(block @ centroids.T).argmax(1) for block in blocks(points, len(centroids))])
         sums = np.zeros_like(centroids)
         np.add.at(sums, own, points)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -171,9 +190,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, rec
     if common is None:
         return spark.createDataFrame([], empty)
     rows = rows.where(F.size("embedding") == common["n"])
-    lists = int(min(MAX_LISTS, max(1, common["different"] // LIST_ROWS)))
+    lists = wanted_lists(common["different"])
     # Copies share a hash, so one vector with many of them would crowd out all others.
-    sample = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).toPandas()
+    sample = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(
+        max(SAMPLE_ROWS, SAMPLE_ROWS_PER_LIST * lists)).toPandas()
     rows = rows.distinct()
     index = spark.sparkContext.broadcast(fitted(np.stack(sample["embedding"]), lists))
 
@@ -189,14 +209,21 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, rec
                        .where(F.col("_place") <= wanted + 1).drop("_place")
                        .withColumn("list", F.get(lists_of(1)("embedding"), F.lit(0))))
     parts = kept.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    parts = bounded_broadcast(parts)
-    dealt = kept.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
     asked = rows.where("asks").groupBy(F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("query"))
     # Another hash order than that of the sample, whose vectors lie closer to their centroids than others do.
     trials = asked.orderBy(F.xxhash64("vector", F.lit(1))).limit(TRIALS).toPandas()
     probes = probes_needed(kept, trials, index, wanted, recall)
-    asked = (asked.withColumn("list", F.explode(lists_of(probes)("vector"))).join(parts, "list")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    probing = cut_lineage(spark, asked.select("query", F.explode(lists_of(probes)("vector")).alias("list")))
+    slices = probing.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SLICE_QUERIES).cast("int").alias("slices"))
+    cuts = bounded_broadcast(cut_lineage(spark, parts.join(slices, "list")))
+
+    def every(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    dealt = (kept.join(cuts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+             .withColumn("slice", every("slices")).drop("parts", "slices"))
+    sent = (probing.join(cuts, "list").withColumn("slice", F.pmod(F.xxhash64("query"), F.col("slices")).cast("int"))
+            .withColumn("part", every("parts")).drop("parts", "slices").join(asked, "query"))
 
     def scan(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         whose, found, scores = [], [], []
@@ -214,14 +241,15 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, wanted: int = 5, rec
         return pd.DataFrame({"query": np.concatenate(whose), "vec_id": np.concatenate(found), "score": np.concatenate(scores)}
                             if found else {"query": [], "vec_id": [], "score": []})
 
-    hits = (asked.groupBy("list", "part").cogroup(dealt.groupBy("list", "part"))
+    key = ["list", "part", "slice"]
+    hits = (sent.groupBy(*key).cogroup(dealt.groupBy(*key))
             .applyInPandas(scan, "query long, vec_id long, score double"))
     order = (F.desc("score"), F.col("vec_id"))
     best = (hits.withColumn("_n", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
             .where(F.col("_n") <= wanted + 1).drop("_n"))
     # Every query row takes the results of its vector, without itself.
-    asking = rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding", F.min("vec_id").over(
-        Window.partitionBy("embedding")).alias("query")).drop("embedding")
+    asking = (rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding")
+              .join(asked, F.col("embedding") == F.col("vector")).select("query_id", "query"))
     return (asking.join(best, "query").where("vec_id <> query_id")
             .withColumn("rank", F.row_number().over(Window.partitionBy("query_id", "query").orderBy(*order)))
             .where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score"))

@@ -107,6 +107,20 @@ def test_neighbours_are_found_among_many_lists(spark):
     assert neighbour_recall(spark, points, 400) >= 0.9
 
 
+def test_neighbours_are_found_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    monkeypatch.setattr(neighbours, "SLICE_QUERIES", 30)
+    points = np.random.default_rng(14).normal(size=(2100, 16)).astype(np.float32)
+    assert neighbour_recall(spark, points, 10) >= 0.9
+
+
+def test_lists_grow_with_the_vectors():
+    counts = [neighbours.wanted_lists(10 ** n) for n in range(12)]
+    assert counts[:5] == [1, 1, 1, 1, 19] and all(4 * a > b > 3 * a for a, b in zip(counts[6:], counts[7:]))
+    index = neighbours.Index(np.eye(4), np.eye(4, dtype=np.float32))
+    assert index.nearest(np.empty((0, 4), np.float32), 2).shape == (0, 2)
+
+
 def test_classifier_learns_and_scores_odd_texts(spark, odd_texts):
     rng = random.Random(8)
     plain = [words(rng, 60) for _ in range(150)]
@@ -118,6 +132,15 @@ def test_classifier_learns_and_scores_odd_texts(spark, odd_texts):
     assert all(0 <= s <= 1 for s in scores) and subword_classifier.train([], []).bias == 0
 
 
+def test_a_full_word_memory_changes_no_score(monkeypatch):
+    texts = [words(random.Random(n), 200) for n in range(20)]
+    model = subword_classifier.train(texts, [n % 2 for n in range(20)])
+    want = [subword_classifier._Scorer(model).log_odds(t) for t in texts]
+    monkeypatch.setattr(subword_classifier, "MEMORY_CHARACTERS", 50)
+    scorer = subword_classifier._Scorer(model)
+    assert np.allclose([scorer.log_odds(t) for t in texts], want) and len(scorer.places) <= 200
+
+
 def test_segments_are_the_maximal_ones():
     def split(scores, at):
         """The best segment, then the same on both sides of it."""
