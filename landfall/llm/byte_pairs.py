@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 
 # The pattern that splits texts into pieces for the published rank files; pieces are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Remembered pieces and borders per Python worker; a full memory starts anew.
-MEMORY = 1 << 19
+# Bytes of remembered pieces, and number of remembered borders, per Python worker; a full memory starts anew.
+PIECE_BYTES = 1 << 27
+BORDERS = 1 << 19
+# What Python keeps for a remembered piece besides its characters and ids, about.
+ENTRY_BYTES = 200
 # Texts up to this code point, that is all in Latin letters, are split by the standard library, which is faster.
 LATIN_END = 0x250
 
@@ -50,13 +53,17 @@ class _Pieces(dict):
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.held = encode, 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
         ids = array("i", self.encode(piece.encode())).tobytes()
-        self[piece] = ids
+        size = ENTRY_BYTES + 4 * len(piece) + len(ids)
+        if self.held + size > PIECE_BYTES:
+            self.clear()
+            self.held = 0
+        if size <= PIECE_BYTES // 1024:
+            self[piece] = ids
+            self.held += size
         return ids
 
 
@@ -113,7 +120,7 @@ class BytePairs:
                 return True
 
     def _learn_border(self, left: int, right: int) -> bool:
-        if len(self.borders) >= MEMORY:
+        if len(self.borders) >= BORDERS:
             self.borders.clear()
         stands = self.borders[left * self.size + right] = self._border_stands(left, right)
         return stands

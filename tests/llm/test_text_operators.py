@@ -130,13 +130,15 @@ def test_odd_documents_are_grouped(odd_documents):
     assert simhash.near_duplicates(odd_documents.limit(0), 4, 4).count() == 0
 
 
-def test_byte_pairs_equal_merging_by_rank(odd_documents):
+def test_byte_pairs_equal_merging_by_rank(odd_documents, monkeypatch):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     by_rank = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks=byte_pairs.loaded(ranks).rank_of)
     ids = odd_documents.withColumn("ids", byte_pairs.encoded(F.col("text"), ranks))
     for r in ids.withColumn("back", byte_pairs.decoded(F.col("ids"), ranks)).collect():
         assert r.ids == by_rank.encode_ordinary(r.text or "") and bytes(r.back) == (r.text or "").encode()
+    # So little memory that it starts anew many times.
+    monkeypatch.setattr(byte_pairs, "PIECE_BYTES", 1 << 18)
     rng = random.Random(5)
     for _ in range(2000):
         text = "".join(rng.choice("aeioust nr'é雪.1") for _ in range(80))
