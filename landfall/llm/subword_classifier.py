@@ -25,8 +25,9 @@ DIMENSIONS = 8
 NGRAM_LENGTHS = (3, 4)
 EPOCHS = 4
 LEARNING_RATE = 3.0
-# Words remembered per Python worker; a full memory starts anew.
+# Words remembered per Python worker, and their characters; a full memory starts anew.
 MEMORY = 1 << 19
+MEMORY_CHARACTERS = 1 << 24
 
 
 def word_buckets(word: str) -> list[int]:
@@ -93,7 +94,7 @@ class _Scorer:
     """Scores texts, remembering each word's part in the sum."""
 
     def __init__(self, model: SubwordModel):
-        self.model, self.places = model, {}
+        self.model, self.places, self.held = model, {}, 0
         self.firsts = np.zeros(MEMORY, np.int64)
         self.sums, self.counts = np.zeros(MEMORY, np.float64), np.zeros(MEMORY, np.int64)
 
@@ -103,6 +104,7 @@ class _Scorer:
         self.firsts[at], self.counts[at] = buckets[0], len(buckets)
         self.sums[at] = self.model.odds[buckets].sum(dtype=np.float64)
         self.places[word] = at
+        self.held += len(word)
         return at
 
     def log_odds(self, text: str) -> float:
@@ -110,8 +112,9 @@ class _Scorer:
         words = text.split()
         for start in range(0, len(words), MEMORY // 2):
             block = words[start:start + MEMORY // 2]
-            if len(self.places) + len(block) > MEMORY:
+            if len(self.places) + len(block) > MEMORY or self.held > MEMORY_CHARACTERS:
                 self.places.clear()
+                self.held = 0
             get, place = self.places.get, self.place
             at = np.array([p if (p := get(w)) is not None else place(w) for w in block])
             firsts = np.concatenate([last, self.firsts[at]])
