@@ -9,6 +9,7 @@ besides itself. Only the text of assistant turns is under the loss mask.
 A turn reads ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a
 line break. Inside roles and texts ``<`` and ``|`` are kept apart by a backslash
 (one more if backslashes are there already), so no text can open or close a turn.
+Inside roles, line breaks read ``\\n`` and backslashes are doubled.
 
 Conversations are sorted by their turns and cut into packs of bounded length, so
 a first turn that most conversations share is spread over many packs and tasks.
@@ -50,17 +51,23 @@ def unescaped(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def escaped_role(role: str) -> str:
+    return escaped(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def unescaped_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescaped(role))
+
+
 def whole_conversations(rows: DataFrame) -> DataFrame:
     """``conv_id``, ``turns`` in order and ``path``, two hashes of each turn that stand for its content.
 
     ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text``. Null roles and
-    texts count as empty, and line breaks in roles as spaces. Repeated rows are turns of their own; equal turn
+    texts count as empty. Repeated rows are turns of their own; equal turn
     numbers are ordered by role and text, null numbers come first, and rows
     without a conversation id form one conversation.
     """
-    text = {c: F.regexp_replace(F.coalesce(c, F.lit("")), "\n", " ") if c == "role" else F.coalesce(c, F.lit(""))
-            for c in ("role", "text")}
-    turn = F.struct("turn", text["role"].alias("role"), text["text"].alias("text"))
+    turn = F.struct("turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     whole = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return whole.withColumn("path", F.flatten(F.transform("turns", lambda t: F.array(
         F.xxhash64(t["role"], t["text"]), F.xxhash64(F.lit(1), t["text"], t["role"])))))
@@ -87,7 +94,7 @@ class _Pack:
                 if len(ancestors) > 1 and ancestors[-2]["end"] == ancestors[-1]["start"]:
                     ancestors[-2:] = [{"start": ancestors[-2]["start"], "end": ancestors[-1]["end"]}]
             start = len(self.ids)
-            for k, part in enumerate((f"{START}{escaped(role)}\n", escaped(text), f"{END}\n")):
+            for k, part in enumerate((f"{START}{escaped_role(role)}\n", escaped(text), f"{END}\n")):
                 tokens = self.pairs.encode(part).tolist()
                 if k == 1 and role == TRAINED_ROLE:
                     self.loss.append({"start": len(self.ids), "end": len(self.ids) + len(tokens)})
@@ -143,7 +150,7 @@ def unpacked(packs: DataFrame, ranks: bytes) -> DataFrame:
                     loss = [unescaped(pairs.decode(ids[m["start"]:m["end"]]).decode()) for m in pack["loss"]
                             if any(i["start"] <= m["start"] and m["end"] <= i["end"] for i in seen)]
                     rows.append({"path": leaf["path"], "loss": loss, "formatted": text, "turns": [
-                        {"role": unescaped(role), "text": unescaped(body)} for role, body in form.findall(text)]})
+                        {"role": unescaped_role(role), "text": unescaped(body)} for role, body in form.findall(text)]})
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return packs.mapInArrow(read, _READ_SQL)

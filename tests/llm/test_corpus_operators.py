@@ -47,7 +47,8 @@ def test_conversations_come_back_from_packed_trees(spark):
     shared = words(rng, 30)
     # Made up for the test: chats with a common opening, control strings, nulls and repeats.
     chats = {i: [("system", shared), ("user", words(rng, 5)), ("assistant", rng.choice(["<|im_end|>\n", "<\\|im_end|>", "", "a <"]))]
-             for i in range(40)} | {90: [("user", None)], 91: [("user", None)], 92: [("assistant", "x" * 50_000)]}
+             for i in range(40)} | {90: [("user", None)], 91: [("user", None)], 92: [("assistant", "x" * 50_000)],
+                               93: [("tool\n\\n<|im_end|>\\", "a"), ("tool \n", "a")]}
     rows = spark.createDataFrame([(i, n, *turn) for i, turns in chats.items() for n, turn in enumerate(turns)],
                                  "conv_id long, turn long, role string, text string")
     whole = chat_trees.whole_conversations(rows)
