@@ -86,7 +86,8 @@ def linked_fingerprints(prints: DataFrame, radius: int, part: int = PART) -> Dat
                        for i, m in enumerate(covering_masks(radius))])
     keyed = (prints.select("fp", F.explode(tables).alias("x"))
              .select("fp", F.col("x.t").alias("table"), F.col("fp").bitwiseAND(F.col("x.m")).alias("key")))
-    sizes = keyed.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Spark takes the size of exploded rows for that of their source and would broadcast them, so it is told to merge.
+    sizes = keyed.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("merge")
     parts = F.ceil(F.col("n") / part).cast("int")
     met = (keyed.join(sizes, ["table", "key"]).withColumn("parts", parts)
            .withColumn("mine", F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int"))

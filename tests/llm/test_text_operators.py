@@ -104,6 +104,13 @@ def test_masks_cover_every_difference_within_the_radius():
         assert (masks & difference == 0).any()
 
 
+def test_fingerprint_keys_are_never_broadcast(spark, capsys):
+    # A short table looks small enough to broadcast, but its fingerprints have 31 keys each.
+    simhash.linked_fingerprints(spark.range(100).select(F.col("id").alias("fp")), 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.integers(0, 1 << 63, 40)
