@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.operators.decode import RegistrySnapshot, decoded_event
 from landfall.plans.landing import LandingSettings, assigned_topics
 from landfall.plans.landing_jobs import FILES_PER_FOLDER, land_stream, landed_stream, landed_tables
-from landfall.plans.transform import ingest_transform
+from landfall.plans.transform import decoded_rows, with_event_times
 from landfall.session import cut_lineage, new_run_dir
 from landfall.sinks.errors import read_errors
 from landfall.sinks.topic_table import merge_schema, read_table, replace_days, table_schema
@@ -61,8 +61,8 @@ def repair_errors(spark: SparkSession, settings: LandingSettings, snapshot: Regi
         table = settings.table(topic)
         records = errors.where(F.col("topic") == topic).select(
             "topic", "partition", "offset", F.col("original_data").alias("value"), F.col("kafka_ingest_time").alias("timestamp"))
-        decoded = ingest_transform(records, snapshot, topic, None, settings.bucket_minutes, settings.event_time_field,
-                                   dedup=False, with_errors=True).where(F.col("_error").isNull()).drop("_error").persist(StorageLevel.MEMORY_AND_DISK)
+        readable = decoded_rows(records, snapshot, topic, dedup=False, with_errors=True).where(F.col("_error").isNull()).drop("_error")
+        decoded = with_event_times(readable, settings.bucket_minutes, settings.event_time_field).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             found = decoded.agg(F.collect_set("dt").alias("days"), F.count(F.lit(1)).alias("rows"),
                                 F.bit_xor(F.xxhash64("partition", "offset")).alias("hash")).first()

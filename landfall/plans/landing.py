@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from landfall.functions.timecols import ingest_date
 from landfall.operators.decode import RegistrySnapshot
 from landfall.operators.joins import bounded_broadcast
-from landfall.operators.records import assign_partitions, distinct_records
+from landfall.operators.records import RECORD_KEY, assign_partitions, distinct_records
 from landfall.operators.schemas import EVENT_TIME_FIELD, check_landable
-from landfall.plans.transform import ingest_transform
+from landfall.plans.transform import decoded_rows, with_event_times
 from landfall.sinks import monitoring
 from landfall.sinks.errors import append_errors
 from landfall.sinks.topic_table import CommitInfo, append_batch, read_table, table_state
@@ -106,7 +106,8 @@ def land_batch(batch: DataFrame, key: str, registry: DataFrame | Callable[[], Da
         if reader is not None:
             check_landable(reader, topic)
 
-    rows = distinct_records(assign_partitions(batch, assignment)).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = assign_partitions(batch, assignment).select(*RECORD_KEY, "value", "timestamp")
+    rows = distinct_records(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         offsets: dict[str, dict[str, tuple[int, int]]] = defaultdict(dict)
         for r in rows.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect():
@@ -142,14 +143,15 @@ def _land_topic(rows: DataFrame, topic: str, key: str, offsets: dict[str, tuple[
         if any(first <= landed.get(partition, -1) for partition, (first, _) in offsets.items()):
             rows = _skip_landed(rows, table, landed)
         positions = landed | {p: max(last, landed.get(p, last)) for p, (_, last) in offsets.items()}
-        decoded = ingest_transform(rows, snapshot, topic, None, settings.bucket_minutes, settings.event_time_field,
-                                   dedup=False, with_errors=True).persist(StorageLevel.MEMORY_AND_DISK)
+        # Time columns are cheap to derive, so only what was decoded is kept between the two writes.
+        decoded = decoded_rows(rows, snapshot, topic, dedup=False, with_errors=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if offsets:
                 errors = decoded.where(F.col("_error").isNotNull()).select(
                     "partition", "offset", "kafka_ingest_time", "_error.*", F.lit(key).alias("batch"))
                 append_errors(errors, settings.lake, settings.job, topic)
-            commit = append_batch(decoded.drop("_error"), table, key, settings.num_files, state=state, extra_parameters={
+            landing = with_event_times(decoded.drop("_error"), settings.bucket_minutes, settings.event_time_field)
+            commit = append_batch(landing, table, key, settings.num_files, state=state, extra_parameters={
                 POSITIONS_PARAMETER: json.dumps(positions, sort_keys=True), STARTED_PARAMETER: started.isoformat()})
         finally:
             decoded.unpersist()

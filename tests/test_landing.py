@@ -57,6 +57,23 @@ def _assignment(spark):
                                  "topic string, partition int, committed_offset bigint")
 
 
+def test_a_batch_keeps_only_columns_that_it_cannot_derive(spark, monkeypatch):
+    kept, frame = [], type(spark.range(0))
+    persist = frame.persist
+
+    def watched(df, *level):
+        kept.append(set(df.columns))
+        return persist(df, *level)
+
+    monkeypatch.setattr(frame, "persist", watched)
+    settings = LandingSettings(lake=new_run_dir(spark, "test-kept"))
+    land_batch(_log(spark), "run-000000000000", _registry(spark), _assignment(spark), settings)
+    assert len(kept) == 3
+    assert not set.union(*kept) & {"key", "timestampType", "dt", "hour", "minute", "client_timestamp", "client_dt"}
+    row = tt.read_table(spark, settings.table("ping")).where("offset = 7").first()
+    assert (row.dt, row.hour, row.minute, row.client_dt) == ("2026-05-10", "20", "00", "2026-05-10")
+
+
 def test_replayed_batch_lands_once(spark):
     root = new_run_dir(spark, "test-replay")
     settings = LandingSettings(lake=root)
