@@ -183,3 +183,24 @@ def test_logical_types_and_unions_of_several_types():
     got = decoder(schema)(encode_datum(schema, {"day": 1, "at": 1500, "price": b"\x04\xd2", "any": "x"}))
     assert str(got["day"]) == "1970-01-02" and got["at"].timestamp() == 1.5 and str(got["price"]) == "12.34"
     assert got["any"] == {"member0": "x", "member1": None}
+
+
+def test_large_values_are_read_in_several_runs(monkeypatch):
+    read, datums = [], avro_columns.Datums
+
+    def watched(values):
+        read.append(sum(len(v.as_py() or b"") for v in values))
+        return datums(values)
+
+    monkeypatch.setattr(avro_columns, "Datums", watched)
+    note = json.dumps({"type": "record", "name": "Note", "fields": [{"name": "text", "type": "string"}]})
+    schema = avro_schemas.parse_schema(note)
+    texts = [str(i) * (1 << 20) for i in range(10)]
+    framed = [b"\x00\x00\x00\x00\x01" + encode_datum(note, {"text": text}) for text in texts]
+    values = pa.array([b"", *framed[:5], None, b"", *framed[5:], None, b""], pa.binary())
+    for cut in (values, values.slice(1), values.slice(3, 7), values.slice(0, 0)):
+        read.clear()
+        status, payload = avro_columns.decoded(cut, {1: schema}, schema)
+        assert max(read) <= 6 << 20
+        assert status.tolist() == [{None: "tombstone", b"": "bad_frame"}.get(v, "ok") for v in cut.to_pylist()]
+        assert payload.to_pylist() == [{"text": texts[framed.index(v)]} if v else None for v in cut.to_pylist()]
